@@ -4,7 +4,9 @@ A rank over all rows (no partition key) would pull every row into one
 task. Instead rows are range-partitioned by the value, each partition is
 counted, and a row's rank is the count of all rows in lower partitions
 plus its rank inside its own partition. Equal values always land in the
-same range partition, so ties are counted exactly.
+same range partition, so ties are counted exactly. The range-partitioned
+rows are checkpointed once, because range bounds come from sampling and
+two evaluations could draw different bounds.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.storage import ensure_checkpoint_dir
+
 
 def count_below(df: DataFrame, value: str, out: str, partitions: int | None = None) -> DataFrame:
     """Add ``out``: the number of rows of ``df`` whose ``value`` is strictly smaller.
@@ -20,8 +24,9 @@ def count_below(df: DataFrame, value: str, out: str, partitions: int | None = No
     smaller than any value.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(value)).withColumn("_pid", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, F.col(value)).withColumn("_pid", F.spark_partition_id()).checkpoint()
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_pid",

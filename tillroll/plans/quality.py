@@ -5,13 +5,14 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tillroll.functions import metrics as M
 from tillroll.operators.enrich import unique_customers, unknown_key_lines
 from tillroll.sources.schemas import CUSTOMER_COLUMNS, FEED_FIELDS, ORDER_COLUMNS
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfc(text: pd.Series) -> pd.Series:
     """Unicode NFC form of each string (Spark has no built-in normaliser); NULL stays NULL."""
     return text.str.normalize("NFC")

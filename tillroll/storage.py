@@ -28,5 +28,6 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point ``DataFrame.checkpoint`` at the shared root and return it."""
     root = shared_root(spark)
-    spark.sparkContext.setCheckpointDir(f"{root}/tillroll/lineage")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{root}/tillroll/lineage")
     return root

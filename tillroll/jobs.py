@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.enrich import ECONOMICS_COLUMNS, order_economics as _order_economics
-from tillroll.plans import delivery, profitability, publish, quality, retention
+from tillroll.plans import approx, baskets, delivery, generate, models, profitability, publish, quality, retention
 from tillroll.sources.tables import load_feed, load_retail
 from tillroll.storage import fresh_folder
 
@@ -303,3 +303,47 @@ def store_orders_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return quality.mart_reconciliation(load_retail(spark, folder))
+
+
+def product_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.product_pair_affinity(_fact(spark, folder))
+
+
+def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.frequent_product_sets(_fact(spark, folder))
+
+
+def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_retail(spark, folder)
+    return approx.approx_active_customers(t.orders, t.products)
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(_fact(spark, folder))
+
+
+def sampled_kpi_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.sampled_kpi_estimate(_fact(spark, folder))
+
+
+def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_retail(spark, folder)
+    return models.churn_propensity_model(t.orders, t.customers).scores
+
+
+def late_delivery_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_retail(spark, folder)
+    return models.late_delivery_risk_model(t.orders, t.customers, t.products).scores
+
+
+def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_retail(spark, folder)
+    fact = _order_economics(t.orders, t.customers, t.products)
+    return models.customer_kmeans_segments(retention.customer_features(t.orders, fact))
+
+
+def generate_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """As many synthetic lines as the landed order table holds, keyed into its customers and products."""
+    t = load_retail(spark, folder)
+    n = t.orders.count()
+    return generate.generate_orders(spark, t.customers, t.products, n, seed=43)

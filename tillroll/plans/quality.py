@@ -141,9 +141,10 @@ def normalized_place(c: str) -> Column:
 
 # --- raw order feed -------------------------------------------------------
 
-_DATE_RE = r"^\d{4}-\d{2}-\d{2}$"
-_INT_RE = r"^[+-]?\d+$"
-_MONEY_RE = r"^[+-]?\d+(\.\d{1,2})?$"
+# Accepted text forms: ISO day, plain signed integer, plain signed amount with up to 2 decimals.
+_DATE_RE = r"^\d{4}-\d{2}-\d{2}\z"
+_INT_RE = r"^[+-]?\d+\z"
+_MONEY_RE = r"^[+-]?\d+(\.\d{1,2})?\z"
 _REQUIRED = ["order_id", "order_date", "customer_id", "product_id", "quantity", "unit_price_inr", "promised_delivery_date"]
 
 

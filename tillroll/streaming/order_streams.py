@@ -237,9 +237,8 @@ def start_late_arrival_monitor(
 
     The set of restated months per day is bounded by the months in the data.
     """
-    lines = order_stream(spark, landing, files_per_batch).withColumn(
-        "load_date", F.to_date(F.col("loaded_at"))
-    ).withColumn("_delay", F.date_diff("load_date", "order_date"))
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
+    lines = order_stream(spark, landing, files_per_batch).withColumn("load_date", utc_day).withColumn("_delay", F.date_diff("load_date", "order_date"))
     late = F.col("_delay") > late_after_days
     per_day = lines.groupBy("load_date").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -35,8 +35,13 @@ FACT_EXTRA_COLUMNS = ["list_price_inr", "supplier_country", "signup_date"]
 
 
 def unique_customers(customers: DataFrame) -> DataFrame:
-    """One record per customer_id; repeated CRM records are identical copies."""
-    return customers.dropDuplicates(["customer_id"])
+    """One record per customer_id.
+
+    Repeated CRM records of a customer are identical copies, so a plain
+    ``distinct`` removes them; it plans as a hash aggregate, where
+    ``dropDuplicates`` on the key would sort to pick a first value.
+    """
+    return customers.distinct()
 
 
 def with_line_metrics(lines: DataFrame) -> DataFrame:
@@ -84,7 +89,7 @@ def unknown_key_lines(orders: DataFrame, customers: DataFrame, products: DataFra
     repeated line is listed. ``problem`` names which key is missing.
     """
     known_customers = unique_customers(customers).select("customer_id", F.lit(True).alias("_has_customer"))
-    known_products = products.select("product_id", F.lit(True).alias("_has_product")).dropDuplicates(["product_id"])
+    known_products = products.select("product_id", F.lit(True).alias("_has_product"))
     probed = (
         orders.select("order_id", "customer_id", "product_id")
         .join(known_customers, "customer_id", "left")

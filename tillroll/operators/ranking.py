@@ -38,3 +38,21 @@ def count_below(df: DataFrame, value: str, out: str, partitions: int | None = No
         .withColumn(out, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("bigint"))
         .drop("_pid", "_offset", "_local")
     )
+
+
+def count_below_few_values(df: DataFrame, value: str, out: str) -> DataFrame:
+    """Like :func:`count_below`, for a column with few distinct values (days, order counts).
+
+    Rows are first counted per distinct value; a running total over that
+    small histogram gives each value's count of smaller rows, joined back by
+    value. The histogram has at most as many rows as distinct values.
+    """
+    hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    running = hist.select(
+        value,
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy(F.col(value).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).cast("bigint").alias(out),
+    )
+    return df.join(running, df[value].eqNullSafe(running[value]), "inner").drop(running[value])

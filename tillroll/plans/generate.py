@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.enrich import unique_customers
 from tillroll.operators.ranking import count_below
 
 # Quantity and discount weights (percent), and delivery slip weights.
@@ -55,7 +56,7 @@ def generate_orders(
 ) -> DataFrame:
     """``n`` synthetic order lines whose keys point into ``customers`` and ``products``."""
     cust = _ordinals(customers, "customer_id")
-    cust_country = customers.dropDuplicates(["customer_id"]).select("customer_id", "country")
+    cust_country = unique_customers(customers).select("customer_id", "country")
     cust = cust.join(cust_country, "customer_id")
     prod = _ordinals(products, "product_id").join(products.select("product_id", "list_price_inr"), "product_id")
     n_cust = cust.agg(F.count(F.lit(1))).scalar()

@@ -11,6 +11,7 @@ from tillroll.sources.csv_io import read_csv, write_csv
 from tillroll.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from tillroll.sources.tables import RetailTables
 from tillroll.plans import delivery, profitability, retention
+from tillroll.storage import materialize, run_concurrently
 
 
 def _row_counts(spark: SparkSession, counts: list[tuple[str, DataFrame]]) -> DataFrame:
@@ -35,11 +36,12 @@ def csv_roundtrip(df: DataFrame, path: str) -> DataFrame:
     return read_csv(df.sparkSession, path, df.schema)
 
 
-def publish_marts(tables: RetailTables, folder: str, days: int = 90) -> DataFrame:
+def publish_marts(tables: RetailTables, folder: str, days: int = 90, workers: int = 3) -> DataFrame:
     """Write the three base tables and the monthly, segment and churn marts as CSV folders.
 
     Each folder's earlier contents are replaced. Returns the number of data
-    lines written per folder, counted from the written files.
+    lines written per folder, counted from the written files. Independent
+    writes run as concurrent jobs.
     """
     spark = tables.orders.sparkSession
     fact = order_economics(tables.orders, tables.customers, tables.products)
@@ -51,18 +53,24 @@ def publish_marts(tables: RetailTables, folder: str, days: int = 90) -> DataFram
         ("segment_profitability", profitability.segment_profitability(fact), None, 1),
         ("churn_risk", retention.churn_risk(tables.orders, tables.customers, days), None, None),
     ]
-    written = []
-    for name, df, schema, files in outputs:
+    def publish(item):
+        name, df, schema, files = item
         path = f"{folder.rstrip('/')}/{name}"
         write_csv(df, path, files)
-        written.append((name, read_csv(spark, path, schema or df.schema)))
+        return name, read_csv(spark, path, schema or df.schema)
+
+    written = run_concurrently([lambda item=item: publish(item) for item in outputs], workers)
     return _row_counts(spark, written)
 
 
-def dashboard_tables(tables: RetailTables) -> dict[str, DataFrame]:
-    """Every dashboard table as a lazy DataFrame, keyed by its name, with default parameters."""
+def dashboard_tables(tables: RetailTables, fact: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Every dashboard table as a lazy DataFrame, keyed by its name, with default parameters.
+
+    ``fact`` is the enriched order fact; pass a materialised copy to build
+    many tables from one star join.
+    """
     o, c, p = tables.orders, tables.customers, tables.products
-    fact = order_economics(o, c, p)
+    fact = fact if fact is not None else order_economics(o, c, p)
     return {
         "monthly_kpi_trend": profitability.monthly_kpi_trend(o, p),
         "region_profitability": profitability.region_profitability(fact),
@@ -90,18 +98,24 @@ def dashboard_tables(tables: RetailTables) -> dict[str, DataFrame]:
     }
 
 
-def publish_dashboard_tables(tables: RetailTables, folder: str) -> DataFrame:
+def publish_dashboard_tables(tables: RetailTables, folder: str, workers: int = 4) -> DataFrame:
     """Write each dashboard table to ``folder/<name>`` as Parquet, replacing earlier contents.
 
-    Returns one row per table with the number of rows written, read back
-    from the written files.
+    The star join runs once: the enriched fact is written to the shared
+    folder and every table scans only its columns from there. Tables are
+    written by concurrent jobs. Returns one row per table with the number of
+    rows written, read back from the written files.
     """
     spark = tables.orders.sparkSession
-    written = []
-    for name, df in dashboard_tables(tables).items():
+    fact = materialize(order_economics(tables.orders, tables.customers, tables.products), "dashboard_fact")
+
+    def publish(name, df):
         path = f"{folder.rstrip('/')}/{name}"
         df.write.mode("overwrite").parquet(path)
-        written.append((name, spark.read.parquet(path)))
+        return name, spark.read.parquet(path)
+
+    reports = dashboard_tables(tables, fact)
+    written = run_concurrently([lambda n=n, d=d: publish(n, d) for n, d in reports.items()], workers)
     return _row_counts(spark, written)
 
 

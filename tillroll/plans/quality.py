@@ -41,7 +41,7 @@ def clean_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -
     """
     lines = deduplicate_orders(orders).withColumn("payment_method", F.trim("payment_method"))
     known_c = unique_customers(customers).select("customer_id", F.lit(True).alias("_c"))
-    known_p = products.select("product_id", F.lit(True).alias("_p")).dropDuplicates(["product_id"])
+    known_p = products.select("product_id", F.lit(True).alias("_p"))
     probed = lines.join(known_c, "customer_id", "left").join(known_p, "product_id", "left")
     out_of_range = (
         (F.col("quantity") < 1)
@@ -66,7 +66,7 @@ def data_quality_report(orders: DataFrame, customers: DataFrame, products: DataF
     """Violation counts for the twelve order and customer rules, all rules always present."""
     spark = orders.sparkSession
     known_c = unique_customers(customers).select("customer_id", "signup_date", F.lit(True).alias("_c"))
-    known_p = products.select("product_id", "list_price_inr", F.lit(True).alias("_p")).dropDuplicates(["product_id"])
+    known_p = products.select("product_id", "list_price_inr", F.lit(True).alias("_p"))
     probed = orders.join(known_c, "customer_id", "left").join(known_p, "product_id", "left")
     expected_price = F.round(
         F.col("list_price_inr") * (F.lit(100) - F.col("discount_pct")) / F.lit(100), 2
@@ -163,13 +163,14 @@ def _parse_money(c: Column) -> Column:
 def parse_order_feed(feed: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Typed order lines from raw file lines, each with a reject reason or NULL when accepted.
 
-    One row per distinct (source_file, line_number). Fields are trimmed and an
+    One row per distinct (source_file, line_number); a line delivered twice
+    is an identical copy and collapses. Fields are trimmed and an
     empty field is NULL; dates must be valid ISO days, integers plain digits
     and money plain digits with up to two decimals. Reasons, first that
     applies: ``unparsable``, ``out_of_range``, ``unknown_customer``,
     ``unknown_product``.
     """
-    lines = feed.dropDuplicates(["source_file", "line_number"])
+    lines = feed.distinct()
     text = {f: F.when(F.trim(F.col(f)) != "", F.trim(F.col(f))) for f in FEED_FIELDS}
     parsed = {
         "order_id": text["order_id"],
@@ -197,7 +198,7 @@ def parse_order_feed(feed: DataFrame, customers: DataFrame, products: DataFrame)
             bad = bad | ~F.col(f"_has_{f}")
         unparsable = bad if unparsable is None else unparsable | bad
     known_c = unique_customers(customers).select("customer_id", F.lit(True).alias("_c"))
-    known_p = products.select("product_id", F.lit(True).alias("_p")).dropDuplicates(["product_id"])
+    known_p = products.select("product_id", F.lit(True).alias("_p"))
     probed = typed.join(known_c, "customer_id", "left").join(known_p, "product_id", "left")
     out_of_range = F.coalesce(
         (F.col("quantity") < 1)

@@ -16,7 +16,7 @@ from tillroll.functions import metrics as M
 from tillroll.operators.combine import null_safe_join, scalar_of
 from tillroll.operators.enrich import unique_customers
 from tillroll.operators.first_order import first_orders
-from tillroll.operators.ranking import count_below
+from tillroll.operators.ranking import count_below, count_below_few_values
 from tillroll.plans.profitability import repeat_buyer_counts
 
 
@@ -477,8 +477,9 @@ def rfm_scores(orders: DataFrame, fact: DataFrame) -> DataFrame:
         (-F.date_diff(anchor, F.col("_last"))).alias("_neg_recency"),
     )
     n = scalar_of(per, F.count(F.lit(1)))
-    ranked = count_below(per, "_neg_recency", "_r_below")
-    ranked = count_below(ranked, "frequency", "_f_below")
+    # recency and order counts take few distinct values; money takes many
+    ranked = count_below_few_values(per, "_neg_recency", "_r_below")
+    ranked = count_below_few_values(ranked, "frequency", "_f_below")
     ranked = count_below(ranked, "monetary_inr", "_m_below")
 
     def score(below: str) -> Column:

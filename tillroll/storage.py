@@ -8,8 +8,13 @@ concurrent or repeated runs never overwrite each other's scratch data.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+T = TypeVar("T")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -31,3 +36,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{root}/tillroll/lineage")
     return root
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under a fresh shared folder and read it back.
+
+    Later jobs scan only the columns they need, and the written table cuts
+    the lineage, so a lost executor never forces the upstream joins to rerun.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def run_concurrently(tasks: list[Callable[[], T]], workers: int = 4) -> list[T]:
+    """Submit independent Spark actions from a few driver threads so their jobs share the cluster."""
+    if workers <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(lambda t: t(), tasks))

@@ -111,3 +111,15 @@ def test_clean_orders_split_write(spark, scratch_dir):
     back = quality.write_clean_orders(tagged, scratch_dir)
     assert back.count() == t.orders.distinct().count()
     assert back.filter(F.col("reject_reason").isNull()).count() == spark.read.parquet(f"{scratch_dir}/orders").count()
+
+
+def test_strict_star_join_lists_then_fails(spark, scratch_dir):
+    t = load_retail(spark, table_dir("odd"))
+    with pytest.raises(quality.StrictEnrichmentError):
+        quality.strict_order_economics(t.orders, t.customers, t.products, f"{scratch_dir}/problems")
+    assert spark.read.parquet(f"{scratch_dir}/problems").count() == quality.strict_enrichment(t.orders, t.customers, t.products).count()
+    from tests.fixtures import edge_tables
+
+    e = edge_tables(spark)
+    clean = e.orders.filter(F.col("customer_id") != "C9999")
+    assert quality.strict_order_economics(clean, e.customers, e.products, f"{scratch_dir}/none").count() == 5

@@ -12,9 +12,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import SparkSession
-
 from tillroll import jobs
+from tillroll.session import get_session
 
 
 def available_jobs() -> dict:
@@ -34,7 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"tillroll-{args.job}").getOrCreate()
+    spark = get_session(f"tillroll-{args.job}")
     result = registry[args.job](spark, args.folder)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

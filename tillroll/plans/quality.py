@@ -319,3 +319,23 @@ def require_consistent(tables) -> None:
     failed = [r["check"] for r in mart_reconciliation(tables).collect() if not r["passed"]]
     if failed:
         raise MartMismatchError(f"inconsistent reports: {', '.join(failed)}")
+
+
+def strict_order_economics(
+    orders: DataFrame, customers: DataFrame, products: DataFrame, problems_folder: str
+) -> DataFrame:
+    """The star join, refusing unknown keys instead of dropping their lines.
+
+    Lines with an unknown customer or product are written to
+    ``problems_folder`` first; if there are any, the run fails with
+    :class:`StrictEnrichmentError`. Otherwise the enriched lines are returned.
+    """
+    from tillroll.operators.enrich import order_economics
+
+    spark = orders.sparkSession
+    unknown_key_lines(orders, customers, products).write.mode("overwrite").parquet(problems_folder)
+    listed = spark.read.parquet(problems_folder)
+    count = listed.count()
+    if count:
+        raise StrictEnrichmentError(count, [tuple(r) for r in listed.limit(10).collect()])
+    return order_economics(orders, customers, products)

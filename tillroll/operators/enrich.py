@@ -35,13 +35,13 @@ FACT_EXTRA_COLUMNS = ["list_price_inr", "supplier_country", "signup_date"]
 
 
 def unique_customers(customers: DataFrame) -> DataFrame:
-    """One record per customer_id.
+    """One record per customer_id; repeated CRM records of a customer are identical copies.
 
-    Repeated CRM records of a customer are identical copies, so a plain
-    ``distinct`` removes them; it plans as a hash aggregate, where
-    ``dropDuplicates`` on the key would sort to pick a first value.
+    Deduplicating on the key alone lets Catalyst drop every attribute a
+    report does not use, and leaves the dimension partitioned and sorted by
+    customer_id, which is what a sort-merge join with the order lines needs.
     """
-    return customers.distinct()
+    return customers.dropDuplicates(["customer_id"])
 
 
 def with_line_metrics(lines: DataFrame) -> DataFrame:

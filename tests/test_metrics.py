@@ -46,3 +46,24 @@ def test_discount_band_edges(spark):
     df = spark.createDataFrame([(v,) for v in [0, 1, 10, 11, 20, 21, -5, None, 100]], "d int")
     got = [r[0] for r in df.select(M.discount_band(F.col("d"))).collect()]
     assert got == ["0%", "1-10%", "1-10%", "11-20%", "11-20%", "21%+", "21%+", "21%+", "21%+"]
+
+
+def test_row_number_within_matches_window(spark):
+    from pyspark.sql import Window
+
+    from tillroll.operators.ranking import row_number_within
+
+    # One large group and several small ones, with NULL group keys and tied values.
+    df = spark.range(0, 3000).select(
+        F.when(F.col("id") % 10 < 7, F.lit("big")).when(F.col("id") % 10 == 7, F.lit(None)).otherwise(
+            F.concat(F.lit("g"), (F.col("id") % 3).cast("string"))
+        ).alias("g"),
+        (F.col("id") % 17).alias("v"),
+        F.col("id"),
+    )
+    order = [F.desc_nulls_last("v"), F.asc("id")]
+    got = row_number_within(df, ["g"], order, "rn", partitions=7)
+    want = df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    assert sorted(map(tuple, got.select("g", "id", "rn").collect()), key=str) == sorted(
+        map(tuple, want.select("g", "id", "rn").collect()), key=str
+    )

@@ -11,7 +11,7 @@ two evaluations could draw different bounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.storage import ensure_checkpoint_dir
@@ -56,3 +56,31 @@ def count_below_few_values(df: DataFrame, value: str, out: str) -> DataFrame:
         ).cast("bigint").alias(out),
     )
     return df.join(running, df[value].eqNullSafe(running[value]), "inner").drop(running[value])
+
+
+def row_number_within(
+    df: DataFrame, groups: list[str], order: list[Column], out: str, partitions: int | None = None
+) -> DataFrame:
+    """Add ``out``: 1, 2, 3... within each group in ``order``, with no group held by one task.
+
+    Rows are range-partitioned on (group, order), so a large group spreads over
+    several partitions. Each row's number is its position inside its own
+    partition plus the group's row count in all earlier partitions. ``order``
+    must make rows unique within a group (end it with a key).
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g).asc_nulls_first() for g in groups]
+    ranged = df.repartitionByRange(n, *keys, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    sizes = ranged.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", *[F.col(g).alias(f"_o_{g}") for g in groups], F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *groups).orderBy(*order)))
+    cond = local["_pid"] == offsets["_pid"]
+    for g in groups:
+        cond = cond & local[g].eqNullSafe(offsets[f"_o_{g}"])
+    joined = local.join(offsets, cond).drop(offsets["_pid"])
+    return joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("int")).drop(
+        "_pid", "_local", "_offset", *[f"_o_{g}" for g in groups]
+    )

@@ -16,7 +16,7 @@ from tillroll.functions import metrics as M
 from tillroll.operators.combine import null_safe_join, scalar_of
 from tillroll.operators.enrich import unique_customers
 from tillroll.operators.first_order import first_orders
-from tillroll.operators.ranking import count_below, count_below_few_values
+from tillroll.operators.ranking import count_below, count_below_few_values, row_number_within
 from tillroll.plans.profitability import repeat_buyer_counts
 
 
@@ -242,19 +242,19 @@ def channel_quality(fact: DataFrame) -> DataFrame:
 
 
 def winback_list(orders: DataFrame, customers: DataFrame, fact: DataFrame, days: int = 90) -> DataFrame:
-    """Churn-risk buyers ranked by lifetime gross profit within country and segment."""
+    """Churn-risk buyers ranked by lifetime gross profit within country and segment.
+
+    Ranks are numbered across range partitions, so a country and segment
+    holding most churned buyers is still spread over many tasks.
+    """
     candidates = churn_risk_customers(orders, customers, days)
     lifetime = fact.groupBy("customer_id").agg(M.sum_money("gross_profit_inr").alias("lifetime_profit_inr"))
     joined = candidates.join(lifetime, "customer_id", "left")
-    w = Window.partitionBy("country", "segment").orderBy(F.desc_nulls_last("lifetime_profit_inr"), "customer_id")
-    return joined.select(
-        "country",
-        "segment",
-        "customer_id",
-        "last_order_date",
-        "inactive_days",
-        "lifetime_profit_inr",
-        F.row_number().over(w).alias("rank"),
+    ranked = row_number_within(
+        joined, ["country", "segment"], [F.desc_nulls_last("lifetime_profit_inr"), F.asc("customer_id")], "rank"
+    )
+    return ranked.select(
+        "country", "segment", "customer_id", "last_order_date", "inactive_days", "lifetime_profit_inr", "rank"
     ).orderBy("country", "segment", "rank")
 
 

@@ -64,3 +64,21 @@ def test_net_price_and_delivery_rules(spark, generated):
         "_base", F.when(F.col("country") == "India", 90).otherwise(260)
     ).withColumn("_extra", F.col("delivery_cost_inr") - F.col("_base"))
     assert d.filter((F.col("_extra") < 0) | (F.col("_extra") > 220)).count() == 0
+
+
+def test_generated_customers_and_catalogue(spark):
+    from tillroll.plans.generate import CHANNEL_WEIGHTS, SEGMENT_WEIGHTS, generate_customers, generate_products
+
+    n = 20000
+    people = generate_customers(spark, n, seed=42).cache()
+    assert people.select("customer_id").distinct().count() == n
+    assert people.filter(F.col("city").isNull() | F.col("segment").isNull()).count() == 0
+    for column, weights in [("segment", SEGMENT_WEIGHTS), ("acquisition_channel", CHANNEL_WEIGHTS)]:
+        counts = {r[0]: r[1] for r in people.groupBy(column).count().collect()}
+        for value, w in weights:
+            p = w / 100
+            assert abs(counts.get(value, 0) / n - p) <= 4 * math.sqrt(p * (1 - p) / n)
+    catalogue = generate_products(spark)
+    assert catalogue.count() == 12 and catalogue.select("product_id").distinct().count() == 12
+    orders = generate_orders(spark, people, catalogue, 5000, seed=43)
+    assert orders.join(people, "customer_id", "left_anti").count() == 0

@@ -347,3 +347,9 @@ def generate_orders(spark: SparkSession, folder: str) -> DataFrame:
     t = load_retail(spark, folder)
     n = t.orders.count()
     return generate.generate_orders(spark, t.customers, t.products, n, seed=43)
+
+
+def generate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """As many synthetic customers as the landed customer table holds."""
+    n = load_retail(spark, folder).customers.count()
+    return generate.generate_customers(spark, n, seed=42)

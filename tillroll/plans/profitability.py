@@ -121,15 +121,26 @@ def repeat_buyer_counts(fact: DataFrame, min_orders: int = 2) -> DataFrame:
 
 
 def executive_kpis(fact: DataFrame) -> DataFrame:
-    """One-row summary: orders, money columns, buyers, repeat-customer rate, SLA breach rate."""
-    repeat = repeat_buyer_counts(fact)
-    repeat_buyers = scalar_of(repeat, F.col("repeat_buyers"))
-    totals = fact.agg(
+    """One-row summary: orders, money columns, buyers, repeat-customer rate, SLA breach rate.
+
+    Lines are first summed per (buyer, order); the totals, the distinct
+    counts and the repeat-buyer count all read that smaller table.
+    """
+    per_order = fact.groupBy("customer_id", "order_id").agg(
+        F.sum("revenue_inr").alias("_rev"),
+        F.sum("gross_profit_inr").alias("_gp"),
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if("is_late").alias("_l"),
+    )
+    per_buyer = per_order.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_orders"))
+    repeat_buyers = scalar_of(per_buyer, F.count_if(F.col("_orders") >= 2))
+    totals = per_order.agg(
         F.countDistinct("order_id").alias("orders"),
-        *M.money_aggs(),
+        M.sum_money("_rev").alias("revenue_inr"),
+        M.sum_money("_gp").alias("gross_profit_inr"),
         F.countDistinct("customer_id").alias("buyers"),
-        F.count(F.lit(1)).alias("_lines"),
-        F.count_if("is_late").alias("_late"),
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("_lines"),
+        F.coalesce(F.sum("_l"), F.lit(0)).alias("_late"),
     )
     return totals.select(
         "orders",
@@ -226,8 +237,16 @@ def top_margin_leakages(fact: DataFrame, k: int = 5) -> DataFrame:
 
 
 def category_product_matrix(fact: DataFrame) -> DataFrame:
-    """Per product name, per category and in total; every level recomputed from lines."""
-    rolled = fact.rollup("category", "product_name").agg(
+    """Per product name, per category and in total; every level recomputed from lines.
+
+    Lines are summed per (product name, order) before the rollup, so the
+    rollup's row expansion works on orders rather than lines; each level still
+    counts distinct orders over the rows it covers.
+    """
+    per_order = fact.groupBy("category", "product_name", "order_id").agg(
+        F.sum("revenue_inr").alias("revenue_inr"), F.sum("gross_profit_inr").alias("gross_profit_inr")
+    )
+    rolled = per_order.rollup("category", "product_name").agg(
         F.grouping_id().alias("_gid"), F.countDistinct("order_id").alias("orders"), *M.money_aggs()
     )
     level = F.when(F.col("_gid") == 0, "product").when(F.col("_gid") == 1, "category").otherwise("total")
@@ -237,8 +256,15 @@ def category_product_matrix(fact: DataFrame) -> DataFrame:
 
 
 def geo_drilldown(fact: DataFrame) -> DataFrame:
-    """Orders and money columns at total, country, region and city level."""
-    rolled = fact.rollup("country", "region", "city").agg(
+    """Orders and money columns at total, country, region and city level.
+
+    Lines are summed per (place, order) before the rollup; each level still
+    counts distinct orders over the rows it covers.
+    """
+    per_order = fact.groupBy("country", "region", "city", "order_id").agg(
+        F.sum("revenue_inr").alias("revenue_inr"), F.sum("gross_profit_inr").alias("gross_profit_inr")
+    )
+    rolled = per_order.rollup("country", "region", "city").agg(
         F.grouping_id().alias("_gid"), F.countDistinct("order_id").alias("orders"), *M.money_aggs()
     )
     level = (

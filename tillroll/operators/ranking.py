@@ -75,7 +75,11 @@ def row_number_within(
     ranged = df.repartitionByRange(n, *keys, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     sizes = ranged.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_pid", *[F.col(g).alias(f"_o_{g}") for g in groups], F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    offsets = sizes.select(
+        "_pid",
+        *[F.col(g).alias(f"_o_{g}") for g in groups],
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+    )
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *groups).orderBy(*order)))
     cond = local["_pid"] == offsets["_pid"]
     for g in groups:

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tillroll.functions import metrics as M
 from tillroll.operators.enrich import unique_customers, unknown_key_lines
 from tillroll.sources.schemas import CUSTOMER_COLUMNS, FEED_FIELDS, ORDER_COLUMNS
 
@@ -64,7 +63,6 @@ _SPACE_RUN = r"\s+"
 
 def data_quality_report(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Violation counts for the twelve order and customer rules, all rules always present."""
-    spark = orders.sparkSession
     known_c = unique_customers(customers).select("customer_id", "signup_date", F.lit(True).alias("_c"))
     known_p = products.select("product_id", "list_price_inr", F.lit(True).alias("_p"))
     probed = orders.join(known_c, "customer_id", "left").join(known_p, "product_id", "left")
@@ -107,7 +105,12 @@ def data_quality_report(orders: DataFrame, customers: DataFrame, products: DataF
     values["order_repeated_row"] = F.col("rows") - distinct_rows
     stacked = F.array(
         *[
-            F.struct(F.lit(name).alias("rule"), F.lit("retail_orders").alias("table"), values[name].cast("bigint").alias("violations"), F.col("rows").cast("bigint").alias("rows_checked"))
+            F.struct(
+                F.lit(name).alias("rule"),
+                F.lit("retail_orders").alias("table"),
+                values[name].cast("bigint").alias("violations"),
+                F.col("rows").cast("bigint").alias("rows_checked"),
+            )
             for name in rule_names
         ],
         F.struct(
@@ -117,7 +120,6 @@ def data_quality_report(orders: DataFrame, customers: DataFrame, products: DataF
             cust_rows.cast("bigint").alias("rows_checked"),
         ),
     )
-    del spark
     return checks.select(F.inline(stacked)).orderBy("table", "rule")
 
 
@@ -145,7 +147,15 @@ def normalized_place(c: str) -> Column:
 _DATE_RE = r"^\d{4}-\d{2}-\d{2}\z"
 _INT_RE = r"^[+-]?\d+\z"
 _MONEY_RE = r"^[+-]?\d+(\.\d{1,2})?\z"
-_REQUIRED = ["order_id", "order_date", "customer_id", "product_id", "quantity", "unit_price_inr", "promised_delivery_date"]
+_REQUIRED = [
+    "order_id",
+    "order_date",
+    "customer_id",
+    "product_id",
+    "quantity",
+    "unit_price_inr",
+    "promised_delivery_date",
+]
 
 
 def _parse_date(c: Column) -> Column:
@@ -292,7 +302,11 @@ def mart_reconciliation(tables) -> DataFrame:
     segment = P.segment_profitability(fact)
     m_tot, s_tot = totals(monthly), totals(segment)
     lines_equal = scalar_of(monthly, F.sum("orders")).eqNullSafe(scalar_of(segment, F.sum("orders")))
-    high = R.churn_risk(o, c).filter(F.col("churn_risk") == "High").select("customer_id", "last_order_date", "inactive_days")
+    high = (
+        R.churn_risk(o, c)
+        .filter(F.col("churn_risk") == "High")
+        .select("customer_id", "last_order_date", "inactive_days")
+    )
     listed = R.churn_risk_customers(o, c).select("customer_id", "last_order_date", "inactive_days")
     churn_equal = (scalar_of(high.exceptAll(listed), F.count(F.lit(1))) == 0) & (
         scalar_of(listed.exceptAll(high), F.count(F.lit(1))) == 0
@@ -307,7 +321,9 @@ def mart_reconciliation(tables) -> DataFrame:
         ("cohort_start", cohort_ok),
     ]
     one = spark.range(1)
-    frames = [one.select(F.lit(name).alias("check"), F.coalesce(cond, F.lit(False)).alias("passed")) for name, cond in checks]
+    frames = [
+        one.select(F.lit(name).alias("check"), F.coalesce(cond, F.lit(False)).alias("passed")) for name, cond in checks
+    ]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -129,10 +129,15 @@ def filtered_churn_risk(
     """Churn labels for a slice of customers, from an as-of date that filters do not move."""
     anchor = latest_order_date(orders) if as_of is None else F.lit(str(as_of)).cast("date")
     side = unique_customers(customers)
-    for name, values in [("country", country), ("region", region), ("segment", segment), ("acquisition_channel", acquisition_channel)]:
+    slices = [("country", country), ("region", region), ("segment", segment), ("acquisition_channel", acquisition_channel)]
+    for name, values in slices:
         if values:
             side = side.filter(F.col(name).isin(list(values)))
-    last = orders.filter(F.col("order_date") <= anchor).groupBy("customer_id").agg(F.max("order_date").alias("last_order_date"))
+    last = (
+        orders.filter(F.col("order_date") <= anchor)
+        .groupBy("customer_id")
+        .agg(F.max("order_date").alias("last_order_date"))
+    )
     joined = last.join(side.select("customer_id", "country", "segment"), "customer_id")
     inactive = F.date_diff(anchor, F.col("last_order_date")).cast("int")
     return joined.select(
@@ -380,7 +385,9 @@ def churn_trend_monthly(orders: DataFrame, customers: DataFrame, days: int = 90)
         "order_date",
     ).select("customer_id", F.last_day("m").alias("as_of"), "order_date")
     active_ends = active_ends.filter(F.date_diff("as_of", "order_date") < days)
-    active = active_ends.select("customer_id", "as_of").distinct().groupBy("as_of").agg(F.count(F.lit(1)).alias("_active"))
+    active = (
+        active_ends.select("customer_id", "as_of").distinct().groupBy("as_of").agg(F.count(F.lit(1)).alias("_active"))
+    )
 
     timeline = month_ends.join(new_buyers, "as_of", "left").join(active, "as_of", "left")
     running = Window.orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
@@ -493,7 +500,7 @@ def rfm_scores(orders: DataFrame, fact: DataFrame) -> DataFrame:
         score("_r_below").alias("r_score"),
         score("_f_below").alias("f_score"),
         score("_m_below").alias("m_score"),
-    ).withColumn("rfm", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string")))
+    ).withColumn("rfm", F.concat(*[F.col(c).cast("string") for c in ["r_score", "f_score", "m_score"]]))
 
 
 def signup_conversion(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ T = TypeVar("T")
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from the session configuration."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    key = "spark.checkpoint.dir"
+    root = spark.conf.get(key, None) or spark.sparkContext.getConf().get(key, None)
     if not root:
         raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     return root.rstrip("/")

@@ -238,7 +238,11 @@ def start_late_arrival_monitor(
     The set of restated months per day is bounded by the months in the data.
     """
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
-    lines = order_stream(spark, landing, files_per_batch).withColumn("load_date", utc_day).withColumn("_delay", F.date_diff("load_date", "order_date"))
+    lines = (
+        order_stream(spark, landing, files_per_batch)
+        .withColumn("load_date", utc_day)
+        .withColumn("_delay", F.date_diff("load_date", "order_date"))
+    )
     late = F.col("_delay") > late_after_days
     per_day = lines.groupBy("load_date").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -343,7 +347,8 @@ def start_incremental_refresh(
         landed = batch.withColumn("month", M.month_label())
         landed.write.mode("overwrite").partitionBy("month").parquet(f"{lines_root}/batch={batch_id}")
         touched = landed.select("month").distinct()
-        stored = spark.read.schema(StructType([*ORDERS.fields, StructField("batch", LongType()), StructField("month", StringType())])).parquet(lines_root)
+        stored_schema = StructType([*ORDERS.fields, StructField("batch", LongType()), StructField("month", StringType())])
+        stored = spark.read.schema(stored_schema).parquet(lines_root)
         affected = stored.filter(F.col("batch") <= batch_id).join(F.broadcast(touched), "month", "left_semi")
         facts = _known_lines(affected.drop("batch", "month"), customers, products)
         restated = facts.groupBy(M.month_label().alias("month")).agg(
@@ -353,7 +358,8 @@ def start_incremental_refresh(
             F.count_if("is_late").alias("late_lines"),
         )
         write_batch(restated, batch_id, f"{store}/mart")
-        write_batch(batch.agg(F.count(F.lit(1)).alias("lines"), F.max("loaded_at").alias("max_loaded_at")), batch_id, f"{store}/progress")
+        progress = batch.agg(F.count(F.lit(1)).alias("lines"), F.max("loaded_at").alias("max_loaded_at"))
+        write_batch(progress, batch_id, f"{store}/progress")
 
     return _start(stream.writeStream.foreachBatch(refresh), checkpoint, trigger_once, interval, None)
 

@@ -18,9 +18,10 @@ T = TypeVar("T")
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from the session configuration."""
+    """The cluster's shared checkpoint folder: ``spark.checkpoint.dir``, or the context's checkpoint directory."""
     key = "spark.checkpoint.dir"
     root = spark.conf.get(key, None) or spark.sparkContext.getConf().get(key, None)
+    root = root or spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     return root.rstrip("/")

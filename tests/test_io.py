@@ -65,3 +65,19 @@ def test_store_orders_by_month_round_trip_and_pruning(spark, scratch_dir):
     assert back.drop("month").exceptAll(orders).count() == 0 and orders.exceptAll(back.drop("month")).count() == 0
     plan = back.filter(F.col("month") == F.lit("2024-03-01").cast("date"))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month" in plan
+
+
+def test_views_answer_sql(spark):
+    from tillroll.operators.enrich import order_economics
+    from tillroll.plans.profitability import region_profitability
+    from tillroll.sources.tables import register_views
+
+    t = load_retail(spark, table_dir("odd"))
+    register_views(t, prefix="retail_")
+    total = spark.sql(
+        "SELECT SUM(o.quantity * o.unit_price_inr) FROM retail_orders o "
+        "JOIN retail_products p ON p.product_id = o.product_id "
+        "JOIN (SELECT DISTINCT * FROM retail_customers) c ON c.customer_id = o.customer_id"
+    ).collect()[0][0]
+    fact = order_economics(t.orders, t.customers, t.products)
+    assert total == region_profitability(fact).agg(F.sum("revenue_inr")).collect()[0][0]

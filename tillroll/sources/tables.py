@@ -35,3 +35,10 @@ def load_retail(spark: SparkSession, folder: str) -> RetailTables:
 def load_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Lazily read the raw order-file lines from ``folder``."""
     return read_table(spark, folder, "order_feed_raw")
+
+
+def register_views(tables: RetailTables, prefix: str = "") -> None:
+    """Expose the three tables to ``spark.sql`` as temporary views ``{prefix}orders`` etc."""
+    tables.orders.createOrReplaceTempView(f"{prefix}orders")
+    tables.customers.createOrReplaceTempView(f"{prefix}customers")
+    tables.products.createOrReplaceTempView(f"{prefix}products")

@@ -81,3 +81,20 @@ def test_views_answer_sql(spark):
     ).collect()[0][0]
     fact = order_economics(t.orders, t.customers, t.products)
     assert total == region_profitability(fact).agg(F.sum("revenue_inr")).collect()[0][0]
+
+
+def test_publishing_stops_on_inconsistent_reports(spark, scratch_dir, monkeypatch):
+    import pytest
+
+    from tillroll.plans import profitability, quality
+    from tillroll.plans.publish import publish_dashboard_tables
+
+    t = load_retail(spark, table_dir("odd"))
+    counts = {r["table"]: r["rows"] for r in publish_dashboard_tables(t, scratch_dir, reconcile=True).collect()}
+    assert len(counts) == 23
+    # A broken region report that loses one region must stop publishing before anything is written.
+    original = profitability.region_profitability
+    monkeypatch.setattr(profitability, "region_profitability", lambda fact: original(fact).limit(1))
+    with pytest.raises(quality.MartMismatchError):
+        publish_dashboard_tables(t, os.path.join(scratch_dir, "bad"), reconcile=True)
+    assert not os.path.exists(os.path.join(scratch_dir, "bad"))

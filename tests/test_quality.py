@@ -123,3 +123,18 @@ def test_strict_star_join_lists_then_fails(spark, scratch_dir):
     e = edge_tables(spark)
     clean = e.orders.filter(F.col("customer_id") != "C9999")
     assert quality.strict_order_economics(clean, e.customers, e.products, f"{scratch_dir}/none").count() == 5
+
+
+def test_feed_ingest_appends_each_file_line_once(spark, scratch_dir):
+    t = load_retail(spark, table_dir("odd"))
+    from tillroll.sources.tables import load_feed
+
+    feed = load_feed(spark, table_dir("odd"))
+    files = sorted(r[0] for r in feed.select("source_file").distinct().collect())
+    first = feed.filter(F.col("source_file").isin(files[: len(files) // 2]))
+    parsed = quality.parse_order_feed(first, t.customers, t.products)
+    quality.write_parsed_feed(parsed, scratch_dir)
+    # the first half arrives again together with the rest
+    everything = quality.parse_order_feed(feed, t.customers, t.products)
+    stored = quality.write_parsed_feed(everything, scratch_dir)
+    assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, everything.collect()), key=str)

@@ -98,15 +98,22 @@ def dashboard_tables(tables: RetailTables, fact: DataFrame | None = None) -> dic
     }
 
 
-def publish_dashboard_tables(tables: RetailTables, folder: str, workers: int = 4) -> DataFrame:
+def publish_dashboard_tables(
+    tables: RetailTables, folder: str, workers: int = 4, reconcile: bool = False
+) -> DataFrame:
     """Write each dashboard table to ``folder/<name>`` as Parquet, replacing earlier contents.
 
     The star join runs once: the enriched fact is written to the shared
     folder and every table scans only its columns from there. Tables are
     written by concurrent jobs. Returns one row per table with the number of
-    rows written, read back from the written files.
+    rows written, read back from the written files. With ``reconcile`` the
+    reports are cross-checked first and nothing is written if a check fails.
     """
     spark = tables.orders.sparkSession
+    if reconcile:
+        from tillroll.plans.quality import require_consistent
+
+        require_consistent(tables)
     fact = materialize(order_economics(tables.orders, tables.customers, tables.products), "dashboard_fact")
 
     def publish(name, df):

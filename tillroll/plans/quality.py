@@ -268,9 +268,47 @@ def write_clean_orders(tagged: DataFrame, folder: str) -> DataFrame:
     return _split_write(tagged, folder, "orders")
 
 
+def _read_if_present(spark, path: str, schema) -> DataFrame | None:
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return None
+
+
 def write_parsed_feed(tagged: DataFrame, folder: str) -> DataFrame:
-    """Append-style landing of parsed feed lines: accepted to ``folder/orders``, rejects to ``folder/quarantine``."""
-    return _split_write(tagged, folder, "orders")
+    """Append parsed feed lines: accepted to ``folder/orders``, rejected with reason to ``folder/quarantine``.
+
+    A (source_file, line_number) already stored in either folder is skipped,
+    so a file that arrives again adds nothing. Returns everything stored.
+    """
+    from tillroll.storage import ensure_checkpoint_dir
+
+    spark = tagged.sparkSession
+    ensure_checkpoint_dir(spark)
+    accepted_path = f"{folder.rstrip('/')}/orders"
+    quarantine_path = f"{folder.rstrip('/')}/quarantine"
+    accepted_schema = tagged.drop("reject_reason").schema
+    keys = ["source_file", "line_number"]
+    seen = [
+        df.select(*keys)
+        for df in (
+            _read_if_present(spark, accepted_path, accepted_schema),
+            _read_if_present(spark, quarantine_path, tagged.schema),
+        )
+        if df is not None
+    ]
+    new = tagged
+    for done in seen:
+        new = new.join(done, keys, "left_anti")
+    staged = new.checkpoint(eager=True)
+    staged.filter(F.col("reject_reason").isNull()).drop("reject_reason").write.mode("append").parquet(accepted_path)
+    staged.filter(F.col("reject_reason").isNotNull()).write.mode("append").parquet(quarantine_path)
+    accepted = spark.read.schema(accepted_schema).parquet(accepted_path).withColumn(
+        "reject_reason", F.lit(None).cast("string")
+    )
+    return accepted.unionByName(spark.read.schema(tagged.schema).parquet(quarantine_path))
 
 
 class MartMismatchError(RuntimeError):

@@ -78,3 +78,17 @@ def test_incremental_refresh_restates_late_months(spark, scratch_dir):
     assert _same(S.read_incremental_mart(spark, store), profitability.monthly_kpis(fact))
     progress = S.read_progress(spark, store)
     assert progress.agg(F.sum("lines")).collect()[0][0] == t.orders.count()
+
+
+def test_snapshots_keep_results_and_shorten_reads(spark, scratch_dir):
+    t = load_retail(spark, table_dir("odd"))
+    period = F.date_format("loaded_at", "yyyy-MM")
+    periods = _periods(t.orders, period)
+    landing, mart, ck = (os.path.join(scratch_dir, x) for x in ["landing", "mart", "ck"])
+    _land(t.orders, landing, period, periods[:10])
+    S.start_monthly_kpis(spark, landing, t.customers, t.products, mart, ck, trigger_once=True, files_per_batch=2, compact_every=2).awaitTermination()
+    _land(t.orders, landing, period, periods[10:])
+    S.start_monthly_kpis(spark, landing, t.customers, t.products, mart, ck, trigger_once=True, files_per_batch=2, compact_every=2).awaitTermination()
+    assert os.path.isdir(mart + "_snapshots")
+    fact = order_economics(t.orders, t.customers, t.products)
+    assert _same(S.read_monthly_kpis(spark, mart), profitability.monthly_kpis(fact))

@@ -4,7 +4,8 @@ Sources are folders that receive files over time. Each job runs as a
 Structured Streaming query with a checkpoint folder, so it can be stopped
 and restarted at any point and continues from the last committed batch.
 ``trigger_once=True`` processes what has landed and stops; otherwise the
-query keeps running on the given processing-time interval.
+query keeps running on the given processing-time interval. Maintained
+tables are snapshotted every ``compact_every`` batches so reads stay short.
 """
 
 from __future__ import annotations
@@ -87,6 +88,7 @@ def start_monthly_kpis(
     trigger_once: bool = False,
     interval: str = "1 minute",
     files_per_batch: int = 10,
+    compact_every: int | None = 50,
 ) -> StreamingQuery:
     """Keep per-month running totals in streaming state and restate touched months in ``mart``.
 
@@ -100,7 +102,9 @@ def start_monthly_kpis(
         M.sum_money("gross_profit_inr").alias("gross_profit_inr"),
         F.count_if("is_late").alias("late_lines"),
     )
-    sink = totals.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, bid, mart))
+    sink = totals.writeStream.outputMode("update").foreachBatch(
+        lambda df, bid: write_batch(df, bid, mart, MONTHLY_STATE, ["month"], compact_every)
+    )
     return _start(sink, checkpoint, trigger_once, interval, None)
 
 
@@ -133,12 +137,15 @@ def start_churn_state(
     trigger_once: bool = False,
     interval: str = "1 minute",
     files_per_batch: int = 10,
+    compact_every: int | None = 50,
 ) -> StreamingQuery:
     """Maintain every customer's latest order date (unknown customers too, for the anchor)."""
     last = order_stream(spark, landing, files_per_batch).groupBy("customer_id").agg(
         F.max("order_date").alias("last_order_date")
     )
-    sink = last.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, bid, state))
+    sink = last.writeStream.outputMode("update").foreachBatch(
+        lambda df, bid: write_batch(df, bid, state, CHURN_STATE, ["customer_id"], compact_every)
+    )
     return _start(sink, checkpoint, trigger_once, interval, None)
 
 
@@ -184,6 +191,7 @@ def start_daily_sla_monitor(
     trigger_once: bool = False,
     interval: str = "1 minute",
     files_per_batch: int = 10,
+    compact_every: int | None = 50,
 ) -> StreamingQuery:
     """Count due, late and undelivered lines per promised day and customer country as lines land."""
     cust = unique_customers(customers).select("customer_id", "country")
@@ -193,7 +201,9 @@ def start_daily_sla_monitor(
         F.count_if(M.is_late()).alias("late_lines"),
         F.count_if(F.col("actual_delivery_date").isNull()).alias("undelivered_lines"),
     )
-    sink = counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, bid, monitor))
+    sink = counts.writeStream.outputMode("update").foreachBatch(
+        lambda df, bid: write_batch(df, bid, monitor, SLA_STATE, ["promised_delivery_date", "country"], compact_every)
+    )
     return _start(sink, checkpoint, trigger_once, interval, None)
 
 
@@ -232,6 +242,7 @@ def start_late_arrival_monitor(
     trigger_once: bool = False,
     interval: str = "1 minute",
     files_per_batch: int = 10,
+    compact_every: int | None = 50,
 ) -> StreamingQuery:
     """Per UTC landing day: lines landed, lines landed more than ``late_after_days`` after their order.
 
@@ -250,7 +261,9 @@ def start_late_arrival_monitor(
         F.max("_delay").cast("int").alias("max_delay_days"),
         F.size(F.collect_set(F.when(late, M.month_label()))).cast("long").alias("restated_months"),
     )
-    sink = per_day.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, bid, monitor))
+    sink = per_day.writeStream.outputMode("update").foreachBatch(
+        lambda df, bid: write_batch(df, bid, monitor, ARRIVAL_STATE, ["load_date"], compact_every)
+    )
     return _start(sink, checkpoint, trigger_once, interval, None)
 
 
@@ -332,6 +345,7 @@ def start_incremental_refresh(
     trigger_once: bool = False,
     interval: str = "1 minute",
     files_per_batch: int = 10,
+    compact_every: int | None = 50,
 ) -> StreamingQuery:
     """Land each batch of lines by order month, then recompute and merge only the months it touched.
 
@@ -357,7 +371,7 @@ def start_incremental_refresh(
             M.sum_money("gross_profit_inr").alias("gross_profit_inr"),
             F.count_if("is_late").alias("late_lines"),
         )
-        write_batch(restated, batch_id, f"{store}/mart")
+        write_batch(restated, batch_id, f"{store}/mart", MONTHLY_STATE, ["month"], compact_every)
         progress = batch.agg(F.count(F.lit(1)).alias("lines"), F.max("loaded_at").alias("max_loaded_at"))
         write_batch(progress, batch_id, f"{store}/progress")
 

@@ -10,6 +10,7 @@ tables are snapshotted every ``compact_every`` batches so reads stay short.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -294,6 +295,14 @@ INGESTED = StructType(
 )
 
 
+FILE_DATE = r"(\d{4}-\d{2}-\d{2})"
+
+
+def _file_date() -> F.Column:
+    """The landing day named in a raw file's path (empty when the path names none)."""
+    return F.regexp_extract("source_file", FILE_DATE, 1)
+
+
 def start_order_ingest(
     spark: SparkSession,
     landing: str,
@@ -307,15 +316,40 @@ def start_order_ingest(
 ) -> StreamingQuery:
     """Parse arriving order files into ``out/orders`` (accepted) and ``out/quarantine`` (rejected).
 
-    A file line already seen in any earlier batch or run is ignored; the
-    seen (file, line) keys live in the query's checkpointed state.
+    A file line already stored by an earlier batch or run is skipped. Stored
+    lines are partitioned by batch and by the day named in the file path, so
+    each batch looks up only the days its files name instead of keeping every
+    seen line in streaming state.
     """
-    lines = feed_stream(spark, landing, files_per_batch).dropDuplicates(["source_file", "line_number"])
+    lines = feed_stream(spark, landing, files_per_batch)
+    keys = ["source_file", "line_number"]
+    stored_schema = StructType([*INGESTED.fields, StructField("batch", LongType()), StructField("file_date", StringType())])
+
+    def stored_keys(days: list[str], batch_id: int) -> DataFrame | None:
+        frames = []
+        for part in ("orders", "quarantine"):
+            try:
+                rows = spark.read.schema(stored_schema).parquet(f"{out}/{part}")
+            except AnalysisException:
+                continue
+            frames.append(rows.filter((F.col("batch") < batch_id) & F.col("file_date").isin(days)).select(*keys))
+        if not frames:
+            return None
+        found = frames[0]
+        for f in frames[1:]:
+            found = found.unionByName(f)
+        return found
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_order_feed(batch, customers, products).persist()
-        write_batch(parsed.filter(F.col("reject_reason").isNull()), batch_id, f"{out}/orders")
-        write_batch(parsed.filter(F.col("reject_reason").isNotNull()), batch_id, f"{out}/quarantine")
+        fresh = batch.distinct().withColumn("file_date", _file_date())
+        days = [r[0] for r in fresh.select("file_date").distinct().collect()]
+        seen = stored_keys(days, batch_id)
+        if seen is not None:
+            fresh = fresh.join(seen, keys, "left_anti")
+        parsed = parse_order_feed(fresh.drop("file_date"), customers, products).withColumn("file_date", _file_date())
+        parsed = parsed.persist()
+        for part, cond in (("orders", F.col("reject_reason").isNull()), ("quarantine", F.col("reject_reason").isNotNull())):
+            parsed.filter(cond).write.mode("overwrite").partitionBy("file_date").parquet(f"{out}/{part}/batch={batch_id}")
         parsed.unpersist()
 
     return _start(lines.writeStream.foreachBatch(land), checkpoint, trigger_once, interval, None)
@@ -323,9 +357,9 @@ def start_order_ingest(
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
     """Every ingested line, accepted and quarantined, with its reject reason."""
-    accepted = read_batches(spark, f"{out}/orders", INGESTED)
-    rejected = read_batches(spark, f"{out}/quarantine", INGESTED)
-    return accepted.unionByName(rejected).drop("batch")
+    schema = StructType([*INGESTED.fields, StructField("batch", LongType()), StructField("file_date", StringType())])
+    parts = [spark.read.schema(schema).parquet(f"{out}/{p}") for p in ("orders", "quarantine")]
+    return parts[0].unionByName(parts[1]).drop("batch", "file_date")
 
 
 # --- incremental mart refresh ------------------------------------------------

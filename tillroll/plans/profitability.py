@@ -19,10 +19,17 @@ MONEY_OUT = ["revenue_inr", "gross_profit_inr", "gross_margin_pct"]
 
 
 def monthly_kpi_trend(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Orders, active customers, revenue, gross profit and margin per calendar month."""
+    """Orders, active customers, revenue, gross profit and margin per calendar month.
+
+    Lines are summed per (month, buyer, order) first, so the two distinct
+    counts expand orders rather than lines.
+    """
     lines = product_lines(orders, products)
+    per_order = lines.groupBy(M.month_start().alias("month"), "customer_id", "order_id").agg(
+        F.sum("revenue_inr").alias("revenue_inr"), F.sum("gross_profit_inr").alias("gross_profit_inr")
+    )
     return (
-        lines.groupBy(M.month_start().alias("month"))
+        per_order.groupBy("month")
         .agg(
             F.countDistinct("order_id").alias("orders"),
             F.countDistinct("customer_id").alias("active_customers"),

@@ -128,7 +128,7 @@ def _packed(rows: np.ndarray) -> bytes:
     rows = rows.copy()
     for name in ("doc", "place"):
         rows[name] = np.diff(rows[name], prepend=0)
-    return b"".join(np.ascontiguousarray(np.ascontiguousarray(rows[n]).view(np.uint8).reshape(len(rows), -1).T).tobytes() for n in _SEGMENT.names)
+    return b"".join(np.ascontiguousarray(np.ascontiguousarray(rows[n]).view(np.uint8).reshape(len(rows), _SEGMENT[n].itemsize).T).tobytes() for n in _SEGMENT.names)
 
 
 def _unpacked(data: bytes) -> np.ndarray:

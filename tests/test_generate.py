@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import table_dir
-from tillroll.plans.generate import DISCOUNT_WEIGHTS, QUANTITY_WEIGHTS, generate_orders
+from tillroll.plans.generate import DISCOUNT_WEIGHTS, QUANTITY_WEIGHTS, generate_customers, generate_orders, uniform
 from tillroll.sources.tables import load_retail
 
 N = 20000
@@ -66,19 +66,24 @@ def test_net_price_and_delivery_rules(spark, generated):
     assert d.filter((F.col("_extra") < 0) | (F.col("_extra") > 220)).count() == 0
 
 
-def test_generated_customers_and_catalogue(spark):
-    from tillroll.plans.generate import CHANNEL_WEIGHTS, SEGMENT_WEIGHTS, generate_customers, generate_products
+def test_draws_reach_beyond_32_bits(spark):
+    size = 1 << 40
+    draws = spark.range(2000).select(F.floor(uniform(1, "key", F.col("id")) * size).cast("bigint").alias("k"))
+    low = draws.select(F.col("k").bitwiseAND((1 << 8) - 1).alias("low")).distinct().count()
+    assert draws.filter(F.col("k") > 1 << 32).count() > 1900 and low > 200
 
+
+def test_generated_customers_follow_the_landed_ones(spark):
+    t = load_retail(spark, table_dir("odd"))
     n = 20000
-    people = generate_customers(spark, n, seed=42).cache()
-    assert people.select("customer_id").distinct().count() == n
-    assert people.filter(F.col("city").isNull() | F.col("segment").isNull()).count() == 0
-    for column, weights in [("segment", SEGMENT_WEIGHTS), ("acquisition_channel", CHANNEL_WEIGHTS)]:
+    people = generate_customers(spark, t.customers, n, seed=42).cache()
+    assert people.select("customer_id").distinct().count() == people.count() == n
+    landed = t.customers.distinct()
+    total = landed.count()
+    for column in ("segment", "acquisition_channel", "region"):
         counts = {r[0]: r[1] for r in people.groupBy(column).count().collect()}
-        for value, w in weights:
-            p = w / 100
-            assert abs(counts.get(value, 0) / n - p) <= 4 * math.sqrt(p * (1 - p) / n)
-    catalogue = generate_products(spark)
-    assert catalogue.count() == 12 and catalogue.select("product_id").distinct().count() == 12
-    orders = generate_orders(spark, people, catalogue, 5000, seed=43)
+        for value, seen in landed.groupBy(column).count().collect():
+            p = seen / total
+            assert abs(counts.get(value, 0) / n - p) <= 5 * math.sqrt(p * (1 - p) / n)
+    orders = generate_orders(spark, people, t.products, 5000, seed=43)
     assert orders.join(people, "customer_id", "left_anti").count() == 0

@@ -98,3 +98,11 @@ def test_publishing_stops_on_inconsistent_reports(spark, scratch_dir, monkeypatc
     with pytest.raises(quality.MartMismatchError):
         publish_dashboard_tables(t, os.path.join(scratch_dir, "bad"), reconcile=True)
     assert not os.path.exists(os.path.join(scratch_dir, "bad"))
+
+
+def test_base_tables_come_back_equal(spark, scratch_dir):
+    t = load_retail(spark, table_dir("odd"))
+    for name in ("orders", "customers", "products"):
+        table = getattr(t, name)
+        back = csv_roundtrip(table, os.path.join(scratch_dir, name))
+        assert back.exceptAll(table).isEmpty() and table.exceptAll(back).isEmpty()

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import table_dir
 from tillroll import jobs
-from tillroll.operators.enrich import order_economics
+from tillroll.operators.enrich import customer_lines, order_economics
 from tillroll.plans import profitability
+from tillroll.plans.profitability import product_actions
 from tillroll.sources.tables import load_retail
 
 
@@ -41,3 +45,31 @@ def test_slice_filters_reach_the_scan(spark):
     customers_scan = [line for line in plan.split("\n") if "retail_customers" in line][0]
     assert "order_date" in orders_scan.split("PushedFilters")[1]
     assert "country" in customers_scan.split("PushedFilters")[1]
+
+
+def test_heavy_buyer_is_split_in_the_customer_join(spark):
+    """One buyer with most lines must not end in a single task once customers are too many to broadcast."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    t = load_retail(spark, table_dir("sf0.01"))
+    lines = t.orders.repartition(8).withColumn("customer_id", F.when(F.rand(1) < 0.7, "C0001").otherwise(F.col("customer_id")))
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        joined = customer_lines(lines, t.customers).select("order_id", "country")
+        joined.write.format("noop").mode("overwrite").save()
+        joined.collect()
+        assert "SortMergeJoin(skew=true)" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value) if value is not None else spark.conf.unset(key)
+
+
+def test_negative_revenue_counts_by_its_margin(spark):
+    """Margins of 130 % and 10 %: the first is high although its revenue is negative."""
+    rows = [("P1", "a", "x", Decimal(-100), Decimal(-130)), ("P2", "a", "y", Decimal(1000), Decimal(100))]
+    fact = spark.createDataFrame(rows, "product_id string, category string, product_name string, revenue_inr decimal(24,2), gross_profit_inr decimal(24,2)")
+    assert [r["action"] for r in product_actions(fact).collect()] == ["bundle", "promote"]

@@ -422,5 +422,5 @@ def generate_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def generate_customers(spark: SparkSession, folder: str) -> DataFrame:
     """As many synthetic customers as the landed customer table holds."""
-    n = load_retail(spark, folder).customers.count()
-    return generate.generate_customers(spark, n, seed=42)
+    customers = load_retail(spark, folder).customers
+    return generate.generate_customers(spark, customers, customers.count(), seed=42)

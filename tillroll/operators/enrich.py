@@ -34,14 +34,14 @@ ECONOMICS_COLUMNS = FACT_ORDER_COLUMNS + CUSTOMER_ATTRIBUTES + PRODUCT_ATTRIBUTE
 FACT_EXTRA_COLUMNS = ["list_price_inr", "supplier_country", "signup_date"]
 
 
-def unique_customers(customers: DataFrame) -> DataFrame:
-    """One record per customer_id; repeated CRM records of a customer are identical copies.
+def unique_customers(customers: DataFrame, *columns: str) -> DataFrame:
+    """One record per customer_id with ``columns`` (default all); repeated CRM records are identical copies.
 
-    Deduplicating on the key alone lets Catalyst drop every attribute a
-    report does not use, and leaves the dimension partitioned and sorted by
-    customer_id, which is what a sort-merge join with the order lines needs.
+    Whole records are compared rather than keys: deduplicating on customer_id
+    would put an aggregate between the shuffle and the join with order lines,
+    and adaptive execution could then not split a heavy buyer's lines.
     """
-    return customers.dropDuplicates(["customer_id"])
+    return (customers.select(*columns) if columns else customers).distinct()
 
 
 def with_line_metrics(lines: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def order_economics(orders: DataFrame, customers: DataFrame, products: DataFrame
     product_side = products.select(
         "product_id", "category", "product_name", "unit_cost_inr", "list_price_inr", "supplier_country"
     )
-    customer_side = unique_customers(customers).select("customer_id", "signup_date", *CUSTOMER_ATTRIBUTES)
+    customer_side = unique_customers(customers, "customer_id", "signup_date", *CUSTOMER_ATTRIBUTES)
     joined = orders.join(product_side, "product_id").join(customer_side, "customer_id")
     return with_line_metrics(joined).select(*ECONOMICS_COLUMNS, *FACT_EXTRA_COLUMNS)
 
@@ -78,7 +78,7 @@ def product_lines(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 def customer_lines(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Order lines joined to the customer dimension only; unknown products stay."""
-    customer_side = unique_customers(customers).select("customer_id", "signup_date", *CUSTOMER_ATTRIBUTES)
+    customer_side = unique_customers(customers, "customer_id", "signup_date", *CUSTOMER_ATTRIBUTES)
     return orders.join(customer_side, "customer_id").withColumn("is_late", M.is_late())
 
 

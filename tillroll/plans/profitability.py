@@ -329,7 +329,7 @@ def product_actions(fact: DataFrame) -> DataFrame:
     high_revenue = F.col("revenue_inr") * n_products >= total_rev
     # Unrounded margins; a product or company without revenue has no margin.
     high_margin = F.when(
-        (F.col("revenue_inr") > 0) & (total_rev > 0),
+        (F.col("revenue_inr") != 0) & (total_rev != 0),
         (F.col("gross_profit_inr") / F.col("revenue_inr")) >= (total_gp / total_rev),
     ).otherwise(F.lit(False))
     high_margin = F.coalesce(high_margin, F.lit(False))

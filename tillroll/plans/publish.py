@@ -47,7 +47,7 @@ def publish_marts(tables: RetailTables, folder: str, days: int = 90, workers: in
     fact = order_economics(tables.orders, tables.customers, tables.products)
     outputs = [
         ("customers", tables.customers, CUSTOMERS, None),
-        ("products", tables.products, PRODUCTS, 1),
+        ("products", tables.products, PRODUCTS, None),
         ("orders", tables.orders, ORDERS, None),
         ("monthly_kpis", profitability.monthly_kpis(fact), None, 1),
         ("segment_profitability", profitability.segment_profitability(fact), None, 1),

@@ -17,9 +17,9 @@ from tillroll.storage import materialize
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that are more likely toxic than not."""
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    learn = docs.select("doc_id", "text").where(fold("doc_id", 5) != 0).join(labels, "doc_id")
-    score = toxicity.score_toxicity(F.col("text"), toxicity.fit_examples(learn))
+    labels = read_table(spark, folder, "labels").where(fold("doc_id", 5) != 0).select("doc_id", "toxic")
+    index = toxicity.fit_examples(toxicity.labelled_texts(docs.select("doc_id", "text"), labels))
+    score = toxicity.score_toxicity(F.col("text"), index)
     return docs.withColumn("_found", score).where(F.col("_found.score") < 0.5).drop("_found")
 
 

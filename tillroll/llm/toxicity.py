@@ -28,6 +28,8 @@ EXAMPLES = 4096
 TERMS = 512
 #: A term must be in so many examples, and its log-likelihood ratio reach so much.
 LEAST_EXAMPLES, LEAST_RATIO = 4, 30.0
+#: Most labelled rows to learn from; more are thinned by a hash of their id.
+LABELS = 50_000
 BLOCK = 64
 _FLUSH = 300_000
 _FOLD = bytes(b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -112,6 +114,16 @@ def _informative_terms(examples: DataFrame, text_col: str, label_col: str) -> tu
     return {bytes(r["term"]): k for k, r in enumerate(chosen)}, idf, toxic, other
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", most: int = LABELS) -> DataFrame:
+    """``docs`` with their labels, for at most ``most`` rows of ``labels``.
+
+    The bound keeps the labels small enough for every task to hold them, so no
+    text is shuffled to meet its label.
+    """
+    some = labels.orderBy(F.xxhash64(id_col), id_col).limit(most)
+    return docs.join(F.broadcast(some), id_col)
+
+
 def fit_examples(
     examples: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", most: int = EXAMPLES
 ) -> ExampleIndex:

@@ -93,3 +93,24 @@ def test_totals_reconcile_across_reports(spark):
     assert total(profitability.monthly_kpi_trend(t.orders, t.products)) == total(
         profitability.discount_band_profitability(t.orders, t.products)
     )
+
+
+@pytest.mark.parametrize(
+    ("filters", "expected"),
+    [
+        ({"country": ["Canada"]}, (2, "500890.01", "399700.01", "79.80", 1, "100.00", "0.00")),
+        ({"month": ["2025-10"]}, (2, "2690.00", "770.00", "28.62", 2, "0.00", "50.00")),
+        ({"segment": ["Student"], "category": ["Fitness"]}, (1, "0.00", "-540.00", None, 1, "0.00", "100.00")),
+        ({"region": ["West"], "acquisition_channel": []}, (2, "501800.00", "260710.00", "51.95", 1, "100.00", "50.00")),
+    ],
+)
+def test_kpis_of_a_slice(spark, filters, expected):
+    t = edge_tables(spark)
+    row = profitability.filtered_kpis(order_economics(t.orders, t.customers, t.products), **filters).collect()[0]
+    assert tuple(v if v is None or isinstance(v, int) else str(v) for v in row) == expected
+
+
+def test_churn_of_a_slice_on_a_past_day(spark):
+    t = edge_tables(spark)
+    rows = retention.filtered_churn_risk(t.orders, t.customers, as_of="2025-10-02", country=["India"]).collect()
+    assert [(r["customer_id"], r["inactive_days"], r["churn_risk"]) for r in rows] == [("C0001", 0, "Low"), ("C0003", 206, "High")]

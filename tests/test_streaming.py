@@ -63,6 +63,9 @@ def test_ingest_ignores_redelivered_files_across_runs(spark, scratch_dir):
     _land(feed, landing, period, periods[3:])
     S.start_order_ingest(spark, landing, t.customers, t.products, out, ck, trigger_once=True).awaitTermination()
     assert _same(S.read_ingested(spark, out), quality.parse_order_feed(feed, t.customers, t.products))
+    for part in ("orders", "quarantine"):
+        folders = [files for _, _, files in os.walk(f"{out}/{part}") if any(f.endswith(".parquet") for f in files)]
+        assert max(sum(f.endswith(".parquet") for f in files) for files in folders) == 1
 
 
 def test_incremental_refresh_restates_late_months(spark, scratch_dir):
@@ -76,6 +79,10 @@ def test_incremental_refresh_restates_late_months(spark, scratch_dir):
     S.start_incremental_refresh(spark, landing, t.customers, t.products, store, ck, trigger_once=True, files_per_batch=4).awaitTermination()
     fact = order_economics(t.orders, t.customers, t.products)
     assert _same(S.read_incremental_mart(spark, store), profitability.monthly_kpis(fact))
+    touched = S.touched_lines(spark, f"{store}/lines", 0)
+    plan = touched._jdf.queryExecution().executedPlan().toString()
+    assert "month" in plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+    assert 0 < len(touched.inputFiles())
     progress = S.read_progress(spark, store)
     assert progress.agg(F.sum("lines")).collect()[0][0] == t.orders.count()
 

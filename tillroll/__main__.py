@@ -39,6 +39,8 @@ def main(argv: list[str] | None = None) -> None:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
+    if args.job == "strict_enrichment" and "problem" in result.columns:
+        raise SystemExit("order lines reference unknown customers or products")
 
 
 if __name__ == "__main__":

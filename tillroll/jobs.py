@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.enrich import ECONOMICS_COLUMNS, order_economics as _order_economics
 from tillroll.plans import approx, baskets, delivery, generate, models, profitability, publish, quality, retention
 from tillroll.sources.tables import load_feed, load_retail
-from tillroll.storage import fresh_folder
+from tillroll.storage import fresh_folder, materialize
 
 
 def _fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,9 +331,13 @@ def ingest_order_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def strict_enrichment(spark: SparkSession, folder: str) -> DataFrame:
-    """Order lines whose customer or product is unknown (exact text match)."""
+    """Order lines whose customer or product is unknown (exact text match); the enriched lines if there are none.
+
+    On the command line, the run fails once the list is delivered.
+    """
     t = load_retail(spark, folder)
-    return quality.strict_enrichment(t.orders, t.customers, t.products)
+    problems = materialize(quality.strict_enrichment(t.orders, t.customers, t.products), "unknown_keys")
+    return order_economics(spark, folder) if problems.isEmpty() else problems
 
 
 def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -394,16 +398,24 @@ def sampled_kpi_estimate(spark: SparkSession, folder: str) -> DataFrame:
     return approx.sampled_kpi_estimate(_fact(spark, folder))
 
 
+def _stored_scores(spark: SparkSession, name: str, model: models.ScoredModel) -> DataFrame:
+    """The model's scores, written to a fresh folder beside its ROC AUC on held-out rows."""
+    path, scores = fresh_folder(spark, name), model.scores
+    spark.createDataFrame([(model.holdout_auc,)], "holdout_auc double").write.json(f"{path}/quality")
+    scores.write.parquet(f"{path}/scores")
+    return spark.read.schema(scores.schema).parquet(f"{path}/scores").orderBy(scores.columns[0])
+
+
 def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each buyer places no order in the ``horizon`` days after a back-dated cutoff."""
     t = load_retail(spark, folder)
-    return models.churn_propensity_model(t.orders, t.customers).scores
+    return _stored_scores(spark, "churn_propensity", models.churn_propensity_model(t.orders, t.customers))
 
 
 def late_delivery_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Chance that an order arrives after its promise, learned from orders before ``cutoff``."""
     t = load_retail(spark, folder)
-    return models.late_delivery_risk_model(t.orders, t.customers, t.products).scores
+    return _stored_scores(spark, "late_delivery_risk", models.late_delivery_risk_model(t.orders, t.customers, t.products))
 
 
 def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:

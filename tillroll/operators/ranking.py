@@ -59,14 +59,16 @@ def count_below_few_values(df: DataFrame, value: str, out: str) -> DataFrame:
 
 
 def row_number_within(
-    df: DataFrame, groups: list[str], order: list[Column], out: str, partitions: int | None = None
+    df: DataFrame, groups: list[str], order: list[Column], out: str, partitions: int | None = None, ties: bool = False
 ) -> DataFrame:
     """Add ``out``: 1, 2, 3... within each group in ``order``, with no group held by one task.
 
     Rows are range-partitioned on (group, order), so a large group spreads over
     several partitions. Each row's number is its position inside its own
     partition plus the group's row count in all earlier partitions. ``order``
-    must make rows unique within a group (end it with a key).
+    must make rows unique within a group (end it with a key), unless ``ties``
+    is set: then rows equal in ``order``, which always share a partition, get
+    the same rank and the next rank skips them.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -80,7 +82,8 @@ def row_number_within(
         *[F.col(g).alias(f"_o_{g}") for g in groups],
         F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
     )
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *groups).orderBy(*order)))
+    number = F.rank() if ties else F.row_number()
+    local = ranged.withColumn("_local", number.over(Window.partitionBy("_pid", *groups).orderBy(*order)))
     cond = local["_pid"] == offsets["_pid"]
     for g in groups:
         cond = cond & local[g].eqNullSafe(offsets[f"_o_{g}"])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import metrics as M
 from tillroll.operators.combine import null_safe_join, scalar_of, top_k
 from tillroll.operators.enrich import product_lines
+from tillroll.operators.ranking import row_number_within
 
 MONEY_OUT = ["revenue_inr", "gross_profit_inr", "gross_margin_pct"]
 
@@ -298,11 +299,12 @@ def _exact_margin(gp: str = "gross_profit_inr", rev: str = "revenue_inr"):
 def product_ranking(fact: DataFrame) -> DataFrame:
     """Rank of each product within its category by revenue, gross profit and margin.
 
-    The window is partitioned by category, so each partition holds at most
-    the category's catalogue entries.
+    Equal values share a rank. Each rank is counted across range partitions,
+    so a category with most of the catalogue is spread over many tasks.
     """
     products = product_money(fact).withColumn("_margin", _exact_margin())
-    by_cat = Window.partitionBy("category")
+    for value, rank in [("revenue_inr", "revenue_rank"), ("gross_profit_inr", "profit_rank"), ("_margin", "margin_rank")]:
+        products = row_number_within(products, ["category"], [F.desc_nulls_last(value)], rank, ties=True)
     return products.select(
         "product_id",
         "category",
@@ -310,9 +312,9 @@ def product_ranking(fact: DataFrame) -> DataFrame:
         "revenue_inr",
         "gross_profit_inr",
         M.margin_pct(),
-        F.rank().over(by_cat.orderBy(F.desc_nulls_last("revenue_inr"))).alias("revenue_rank"),
-        F.rank().over(by_cat.orderBy(F.desc_nulls_last("gross_profit_inr"))).alias("profit_rank"),
-        F.rank().over(by_cat.orderBy(F.desc_nulls_last("_margin"))).alias("margin_rank"),
+        "revenue_rank",
+        "profit_rank",
+        "margin_rank",
     ).orderBy("category", "revenue_rank", "product_id")
 
 
@@ -409,8 +411,11 @@ def deep_discount_review(fact: DataFrame, above: int = 20) -> DataFrame:
 
 
 def payment_method_mix(fact: DataFrame) -> DataFrame:
-    """Orders, money columns, revenue share and late rate per payment method as stored."""
-    total_rev = scalar_of(fact, F.sum("revenue_inr"))
+    """Orders, money columns, revenue share and late rate per payment method as stored.
+
+    The company's revenue is the sum over the methods, of which there are few.
+    """
+    total_rev = F.sum("revenue_inr").over(Window.partitionBy(F.lit(1)))
     return (
         fact.groupBy("payment_method")
         .agg(

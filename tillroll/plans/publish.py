@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -11,6 +13,7 @@ from tillroll.sources.csv_io import read_csv, write_csv
 from tillroll.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from tillroll.sources.tables import RetailTables
 from tillroll.plans import delivery, profitability, retention
+from tillroll.plans.quality import require_consistent
 from tillroll.storage import materialize, run_concurrently
 
 
@@ -36,15 +39,18 @@ def csv_roundtrip(df: DataFrame, path: str) -> DataFrame:
     return read_csv(df.sparkSession, path, df.schema)
 
 
-def publish_marts(tables: RetailTables, folder: str, days: int = 90, workers: int = 3) -> DataFrame:
+def publish_marts(tables: RetailTables, folder: str, days: int = 90, workers: int = 3, reconcile: bool = True) -> DataFrame:
     """Write the three base tables and the monthly, segment and churn marts as CSV folders.
 
     Each folder's earlier contents are replaced. Returns the number of data
     lines written per folder, counted from the written files. Independent
-    writes run as concurrent jobs.
+    writes run as concurrent jobs. The reports are cross-checked first and
+    nothing is published if a check fails, unless ``reconcile`` is off.
     """
     spark = tables.orders.sparkSession
-    fact = order_economics(tables.orders, tables.customers, tables.products)
+    fact = materialize(order_economics(tables.orders, tables.customers, tables.products), "marts_fact")
+    if reconcile:
+        require_consistent(tables, fact)
     outputs = [
         ("customers", tables.customers, CUSTOMERS, None),
         ("products", tables.products, PRODUCTS, None),
@@ -63,8 +69,11 @@ def publish_marts(tables: RetailTables, folder: str, days: int = 90, workers: in
     return _row_counts(spark, written)
 
 
-def dashboard_tables(tables: RetailTables, fact: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Every dashboard table as a lazy DataFrame, keyed by its name, with default parameters.
+def dashboard_tables(tables: RetailTables, fact: DataFrame | None = None) -> dict[str, Callable[[], DataFrame]]:
+    """For every dashboard table, by name, a function that builds it with default parameters.
+
+    Some reports run Spark jobs while they are built, so each is built only
+    where it is needed.
 
     ``fact`` is the enriched order fact; pass a materialised copy to build
     many tables from one star join.
@@ -72,57 +81,56 @@ def dashboard_tables(tables: RetailTables, fact: DataFrame | None = None) -> dic
     o, c, p = tables.orders, tables.customers, tables.products
     fact = fact if fact is not None else order_economics(o, c, p)
     return {
-        "monthly_kpi_trend": profitability.monthly_kpi_trend(o, p),
-        "region_profitability": profitability.region_profitability(fact),
-        "weak_margin_products": profitability.weak_margin_products(o, p),
-        "repeat_rate_by_channel": retention.repeat_rate_by_channel(o, c),
-        "churn_risk_customers": retention.churn_risk_customers(o, c),
-        "sla_breach_by_segment": delivery.sla_breach_by_segment(o, c),
-        "discount_band_profitability": profitability.discount_band_profitability(o, p),
-        "executive_kpis": profitability.executive_kpis(fact),
-        "top_profit_drivers": profitability.top_profit_drivers(fact),
-        "top_margin_leakages": profitability.top_margin_leakages(fact),
-        "category_product_matrix": profitability.category_product_matrix(fact),
-        "delivery_cost_share": delivery.delivery_cost_share(fact),
-        "product_ranking": profitability.product_ranking(fact),
-        "product_actions": profitability.product_actions(fact),
-        "churn_by_segment": retention.churn_by_segment(o, c),
-        "cohort_retention": retention.cohort_retention(fact),
-        "sla_breach_by_city": delivery.sla_breach_by_city(fact),
-        "delivery_cost_trend": delivery.delivery_cost_trend(fact),
-        "late_delivery_repeat_impact": retention.late_delivery_repeat_impact(fact),
-        "deep_discount_review": profitability.deep_discount_review(fact),
-        "channel_quality": retention.channel_quality(fact),
-        "winback_list": retention.winback_list(o, c, fact),
-        "geo_drilldown": profitability.geo_drilldown(fact),
+        "monthly_kpi_trend": lambda: profitability.monthly_kpi_trend(o, p),
+        "region_profitability": lambda: profitability.region_profitability(fact),
+        "weak_margin_products": lambda: profitability.weak_margin_products(o, p),
+        "repeat_rate_by_channel": lambda: retention.repeat_rate_by_channel(o, c),
+        "churn_risk_customers": lambda: retention.churn_risk_customers(o, c),
+        "sla_breach_by_segment": lambda: delivery.sla_breach_by_segment(o, c),
+        "discount_band_profitability": lambda: profitability.discount_band_profitability(o, p),
+        "executive_kpis": lambda: profitability.executive_kpis(fact),
+        "top_profit_drivers": lambda: profitability.top_profit_drivers(fact),
+        "top_margin_leakages": lambda: profitability.top_margin_leakages(fact),
+        "category_product_matrix": lambda: profitability.category_product_matrix(fact),
+        "delivery_cost_share": lambda: delivery.delivery_cost_share(fact),
+        "product_ranking": lambda: profitability.product_ranking(fact),
+        "product_actions": lambda: profitability.product_actions(fact),
+        "churn_by_segment": lambda: retention.churn_by_segment(o, c),
+        "cohort_retention": lambda: retention.cohort_retention(fact),
+        "sla_breach_by_city": lambda: delivery.sla_breach_by_city(fact),
+        "delivery_cost_trend": lambda: delivery.delivery_cost_trend(fact),
+        "late_delivery_repeat_impact": lambda: retention.late_delivery_repeat_impact(fact),
+        "deep_discount_review": lambda: profitability.deep_discount_review(fact),
+        "channel_quality": lambda: retention.channel_quality(fact),
+        "winback_list": lambda: retention.winback_list(o, c, fact),
+        "geo_drilldown": lambda: profitability.geo_drilldown(fact),
     }
 
 
 def publish_dashboard_tables(
-    tables: RetailTables, folder: str, workers: int = 4, reconcile: bool = False
+    tables: RetailTables, folder: str, workers: int = 4, reconcile: bool = True
 ) -> DataFrame:
     """Write each dashboard table to ``folder/<name>`` as Parquet, replacing earlier contents.
 
     The star join runs once: the enriched fact is written to the shared
     folder and every table scans only its columns from there. Tables are
     written by concurrent jobs. Returns one row per table with the number of
-    rows written, read back from the written files. With ``reconcile`` the
-    reports are cross-checked first and nothing is written if a check fails.
+    rows written, read back from the written files. The reports are
+    cross-checked first and nothing is published if a check fails, unless
+    ``reconcile`` is off.
     """
     spark = tables.orders.sparkSession
-    if reconcile:
-        from tillroll.plans.quality import require_consistent
-
-        require_consistent(tables)
     fact = materialize(order_economics(tables.orders, tables.customers, tables.products), "dashboard_fact")
+    if reconcile:
+        require_consistent(tables, fact)
 
-    def publish(name, df):
+    def publish(name, build):
         path = f"{folder.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        build().write.mode("overwrite").parquet(path)
         return name, spark.read.parquet(path)
 
     reports = dashboard_tables(tables, fact)
-    written = run_concurrently([lambda n=n, d=d: publish(n, d) for n, d in reports.items()], workers)
+    written = run_concurrently([lambda n=n, b=b: publish(n, b) for n, b in reports.items()], workers)
     return _row_counts(spark, written)
 
 

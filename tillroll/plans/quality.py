@@ -58,7 +58,7 @@ def clean_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -
     return probed.select(*ORDER_COLUMNS, reason.alias("reject_reason"))
 
 
-_SPACE_RUN = r"\s+"
+_SPACE_RUN = r"(?U)\s+"
 
 
 def data_quality_report(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -315,8 +315,11 @@ class MartMismatchError(RuntimeError):
     """Raised when published reports disagree with each other."""
 
 
-def mart_reconciliation(tables) -> DataFrame:
-    """Five consistency checks between reports; ``passed`` is true when a check holds."""
+def mart_reconciliation(tables, fact: DataFrame | None = None) -> DataFrame:
+    """Five consistency checks between reports; ``passed`` is true when a check holds.
+
+    ``fact`` is the enriched order fact, if it is already written.
+    """
     from tillroll.operators.combine import scalar_of
     from tillroll.operators.enrich import order_economics
     from tillroll.plans import profitability as P
@@ -324,7 +327,7 @@ def mart_reconciliation(tables) -> DataFrame:
 
     o, c, p = tables.orders, tables.customers, tables.products
     spark = o.sparkSession
-    fact = order_economics(o, c, p)
+    fact = fact if fact is not None else order_economics(o, c, p)
 
     def totals(df):
         return (scalar_of(df, F.sum("revenue_inr")), scalar_of(df, F.sum("gross_profit_inr")))
@@ -368,9 +371,9 @@ def mart_reconciliation(tables) -> DataFrame:
     return out
 
 
-def require_consistent(tables) -> None:
+def require_consistent(tables, fact: DataFrame | None = None) -> None:
     """Raise :class:`MartMismatchError` unless every reconciliation check passes."""
-    failed = [r["check"] for r in mart_reconciliation(tables).collect() if not r["passed"]]
+    failed = [r["check"] for r in mart_reconciliation(tables, fact).collect() if not r["passed"]]
     if failed:
         raise MartMismatchError(f"inconsistent reports: {', '.join(failed)}")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import metrics as M
 from tillroll.operators.combine import null_safe_join, scalar_of
 from tillroll.operators.enrich import unique_customers
-from tillroll.operators.first_order import first_orders
+from tillroll.operators.first_order import flag_first_order_lines
 from tillroll.operators.ranking import count_below, count_below_few_values, row_number_within
 from tillroll.plans.profitability import repeat_buyer_counts
 
@@ -163,13 +163,17 @@ def customer_months(fact: DataFrame) -> DataFrame:
     )
 
 
+def _cohort_size(active: str) -> Column:
+    """The buyers of a cohort: those active in its first month, where every one of them bought."""
+    return F.max(F.when(F.col("month_offset") == 0, F.col(active))).over(Window.partitionBy("cohort_month"))
+
+
 def cohort_retention(fact: DataFrame) -> DataFrame:
     """Share of each first-order-month cohort buying in each later month, long form."""
     cm = customer_months(fact)
-    sizes = cm.filter(F.col("month_offset") == 0).groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     active = cm.groupBy("cohort_month", "month_offset").agg(F.count(F.lit(1)).alias("active_customers"))
     return (
-        active.join(sizes, "cohort_month")
+        active.withColumn("cohort_size", _cohort_size("active_customers"))
         .select(
             "cohort_month",
             "month_offset",
@@ -184,8 +188,8 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
 def cohort_profit(fact: DataFrame) -> DataFrame:
     """Revenue and profit per cohort and month offset, with cumulative profit per cohort buyer.
 
-    Lines are first summed per (customer, month), so the join to each
-    buyer's cohort sees one row per active buyer-month.
+    Lines are first summed per (customer, month), so the window that finds a
+    buyer's cohort sees one row per active month.
     """
     per_month = fact.groupBy("customer_id", M.month_start().alias("month")).agg(
         F.sum("revenue_inr").alias("_rev"), F.sum("gross_profit_inr").alias("_gp")
@@ -194,13 +198,12 @@ def cohort_profit(fact: DataFrame) -> DataFrame:
     cm = per_month.withColumn("cohort_month", cohort).withColumn(
         "month_offset", F.months_between("month", "cohort_month").cast("int")
     )
-    sizes = cm.filter(F.col("month_offset") == 0).groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     cells = cm.groupBy("cohort_month", "month_offset").agg(
-        M.sum_money("_rev").alias("revenue_inr"), M.sum_money("_gp").alias("gross_profit_inr")
+        F.count(F.lit(1)).alias("_active"), M.sum_money("_rev").alias("revenue_inr"), M.sum_money("_gp").alias("gross_profit_inr")
     )
     w = Window.partitionBy("cohort_month").orderBy("month_offset").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        cells.join(sizes, "cohort_month")
+        cells.withColumn("cohort_size", _cohort_size("_active"))
         .withColumn("cumulative_profit_inr", F.sum("gross_profit_inr").over(w).cast(M.MONEY))
         .select(
             "cohort_month",
@@ -263,21 +266,21 @@ def winback_list(orders: DataFrame, customers: DataFrame, fact: DataFrame, days:
     ).orderBy("country", "segment", "rank")
 
 
-def _first_order_rows(fact: DataFrame) -> DataFrame:
-    first = first_orders(fact).select("customer_id", "first_order_id")
-    return fact.join(first, "customer_id").withColumn("is_first_order", F.col("order_id") == F.col("first_order_id"))
-
-
 def cac_proxy(fact: DataFrame) -> DataFrame:
-    """Discount given on buyers' first orders, per buyer, per acquisition channel."""
-    flagged = _first_order_rows(fact)
+    """Discount given on buyers' first orders, per buyer, per acquisition channel.
+
+    Lines are summed per order; a buyer's first order then carries its own discount.
+    """
+    buyer = ["acquisition_channel", "customer_id"]
+    per_order = fact.groupBy(*buyer, "order_id").agg(
+        F.min("order_date").alias("d"), F.sum("discount_given_inr").alias("discount")
+    )
+    per_buyer = per_order.groupBy(*buyer).agg(F.min(F.struct("d", "order_id", "discount")).alias("_first"))
     return (
-        flagged.groupBy("acquisition_channel")
+        per_buyer.groupBy("acquisition_channel")
         .agg(
-            F.countDistinct("customer_id").alias("buyers"),
-            F.coalesce(
-                M.sum_money(F.when(F.col("is_first_order"), F.col("discount_given_inr"))), F.lit(0).cast(M.MONEY)
-            ).alias("first_order_discount_inr"),
+            F.count(F.lit(1)).alias("buyers"),
+            F.coalesce(M.sum_money("_first.discount"), F.lit(0).cast(M.MONEY)).alias("first_order_discount_inr"),
         )
         .select(
             "acquisition_channel",
@@ -291,7 +294,7 @@ def cac_proxy(fact: DataFrame) -> DataFrame:
 
 def new_vs_returning_monthly(fact: DataFrame) -> DataFrame:
     """Monthly buyers, orders, revenue and profit split into first-order and returning rows."""
-    flagged = _first_order_rows(fact).withColumn(
+    flagged = flag_first_order_lines(fact).withColumn(
         "buyer_type", F.when(F.col("is_first_order"), "new").otherwise("returning")
     )
     return (

@@ -295,12 +295,17 @@ INGESTED = StructType(
 )
 
 
-FILE_DATE = r"(\d{4}-\d{2}-\d{2})"
+FILE_MONTH = r"(\d{4}-\d{2})-\d{2}"
 
 
-def _file_date() -> F.Column:
-    """The landing day named in a raw file's path (empty when the path names none)."""
-    return F.regexp_extract("source_file", FILE_DATE, 1)
+def _file_month() -> F.Column:
+    """The month of the day named in a raw file's path, ``undated`` when the path names none."""
+    month = F.regexp_extract("source_file", FILE_MONTH, 1)
+    return F.when(month != "", month).otherwise("undated")
+
+
+def _stored_feed_schema() -> StructType:
+    return StructType([*INGESTED.fields, StructField("batch", LongType()), StructField("file_month", StringType())])
 
 
 def start_order_ingest(
@@ -317,22 +322,22 @@ def start_order_ingest(
     """Parse arriving order files into ``out/orders`` (accepted) and ``out/quarantine`` (rejected).
 
     A file line already stored by an earlier batch or run is skipped. Stored
-    lines are partitioned by batch and by the day named in the file path, so
-    each batch looks up only the days its files name instead of keeping every
-    seen line in streaming state.
+    lines are partitioned by batch and by the month named in the file path, so
+    each batch looks up only the months its files name instead of keeping every
+    seen line in streaming state. Lines of a month are brought together before
+    they are written, so the number of files follows the data, not the tasks.
     """
     lines = feed_stream(spark, landing, files_per_batch)
     keys = ["source_file", "line_number"]
-    stored_schema = StructType([*INGESTED.fields, StructField("batch", LongType()), StructField("file_date", StringType())])
 
-    def stored_keys(days: list[str], batch_id: int) -> DataFrame | None:
+    def stored_keys(months: list[str], batch_id: int) -> DataFrame | None:
         frames = []
         for part in ("orders", "quarantine"):
             try:
-                rows = spark.read.schema(stored_schema).parquet(f"{out}/{part}")
+                rows = spark.read.schema(_stored_feed_schema()).parquet(f"{out}/{part}")
             except AnalysisException:
                 continue
-            frames.append(rows.filter((F.col("batch") < batch_id) & F.col("file_date").isin(days)).select(*keys))
+            frames.append(rows.filter((F.col("batch") < batch_id) & F.col("file_month").isin(months)).select(*keys))
         if not frames:
             return None
         found = frames[0]
@@ -341,15 +346,14 @@ def start_order_ingest(
         return found
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.distinct().withColumn("file_date", _file_date())
-        days = [r[0] for r in fresh.select("file_date").distinct().collect()]
-        seen = stored_keys(days, batch_id)
+        months = [r[0] for r in batch.select(_file_month()).distinct().collect()]
+        fresh, seen = batch, stored_keys(months, batch_id)
         if seen is not None:
             fresh = fresh.join(seen, keys, "left_anti")
-        parsed = parse_order_feed(fresh.drop("file_date"), customers, products).withColumn("file_date", _file_date())
-        parsed = parsed.persist()
+        parsed = parse_order_feed(fresh, customers, products).withColumn("file_month", _file_month())
+        parsed = parsed.hint("rebalance", "file_month").persist()
         for part, cond in (("orders", F.col("reject_reason").isNull()), ("quarantine", F.col("reject_reason").isNotNull())):
-            parsed.filter(cond).write.mode("overwrite").partitionBy("file_date").parquet(f"{out}/{part}/batch={batch_id}")
+            parsed.filter(cond).write.mode("overwrite").partitionBy("file_month").parquet(f"{out}/{part}/batch={batch_id}")
         parsed.unpersist()
 
     return _start(lines.writeStream.foreachBatch(land), checkpoint, trigger_once, interval, None)
@@ -357,9 +361,8 @@ def start_order_ingest(
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
     """Every ingested line, accepted and quarantined, with its reject reason."""
-    schema = StructType([*INGESTED.fields, StructField("batch", LongType()), StructField("file_date", StringType())])
-    parts = [spark.read.schema(schema).parquet(f"{out}/{p}") for p in ("orders", "quarantine")]
-    return parts[0].unionByName(parts[1]).drop("batch", "file_date")
+    parts = [spark.read.schema(_stored_feed_schema()).parquet(f"{out}/{p}") for p in ("orders", "quarantine")]
+    return parts[0].unionByName(parts[1]).drop("batch", "file_month")
 
 
 # --- incremental mart refresh ------------------------------------------------
@@ -369,6 +372,14 @@ PROGRESS = StructType(
 )
 
 
+def touched_lines(spark: SparkSession, lines_root: str, batch_id: int) -> DataFrame:
+    """All lines stored up to ``batch_id`` for the order months that this batch added lines to."""
+    stored_schema = StructType([*ORDERS.fields, StructField("batch", LongType()), StructField("month", StringType())])
+    stored = spark.read.schema(stored_schema).parquet(lines_root)
+    touched = [r[0] for r in stored.filter(F.col("batch") == batch_id).select("month").distinct().collect()]
+    return stored.filter((F.col("batch") <= batch_id) & F.col("month").isin(touched)).drop("batch", "month")
+
+
 def start_incremental_refresh(
     spark: SparkSession,
     landing: str,
@@ -384,8 +395,9 @@ def start_incremental_refresh(
     """Land each batch of lines by order month, then recompute and merge only the months it touched.
 
     Lines are stored under ``store/lines`` partitioned by batch and order
-    month; a touched month is recomputed from all its stored lines, with
-    partition pruning reading only that month. Progress (lines and latest
+    month; a touched month is recomputed from all its stored lines. The list of
+    touched months, bounded by the calendar, is collected so that the scan
+    prunes to their partitions. Progress (lines and latest
     ``loaded_at`` per batch) is recorded under ``store/progress``.
     """
     stream = order_stream(spark, landing, files_per_batch)
@@ -393,12 +405,8 @@ def start_incremental_refresh(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         landed = batch.withColumn("month", M.month_label())
-        landed.write.mode("overwrite").partitionBy("month").parquet(f"{lines_root}/batch={batch_id}")
-        touched = landed.select("month").distinct()
-        stored_schema = StructType([*ORDERS.fields, StructField("batch", LongType()), StructField("month", StringType())])
-        stored = spark.read.schema(stored_schema).parquet(lines_root)
-        affected = stored.filter(F.col("batch") <= batch_id).join(F.broadcast(touched), "month", "left_semi")
-        facts = _known_lines(affected.drop("batch", "month"), customers, products)
+        landed.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(f"{lines_root}/batch={batch_id}")
+        facts = _known_lines(touched_lines(spark, lines_root, batch_id), customers, products)
         restated = facts.groupBy(M.month_label().alias("month")).agg(
             F.count(F.lit(1)).alias("orders"),
             M.sum_money("revenue_inr").alias("revenue_inr"),

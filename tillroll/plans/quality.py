@@ -268,12 +268,15 @@ def write_clean_orders(tagged: DataFrame, folder: str) -> DataFrame:
     return _split_write(tagged, folder, "orders")
 
 
-def _read_if_present(spark, path: str, schema) -> DataFrame | None:
+def read_if_present(spark, path: str, schema) -> DataFrame | None:
+    """The Parquet folder ``path``, or None if nothing is stored there; any other error is raised."""
     from pyspark.errors import AnalysisException
 
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -294,8 +297,8 @@ def write_parsed_feed(tagged: DataFrame, folder: str) -> DataFrame:
     seen = [
         df.select(*keys)
         for df in (
-            _read_if_present(spark, accepted_path, accepted_schema),
-            _read_if_present(spark, quarantine_path, tagged.schema),
+            read_if_present(spark, accepted_path, accepted_schema),
+            read_if_present(spark, quarantine_path, tagged.schema),
         )
         if df is not None
     ]

@@ -10,7 +10,6 @@ tables are snapshotted every ``compact_every`` batches so reads stay short.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +25,7 @@ from pyspark.sql.types import (
 
 from tillroll.functions import metrics as M
 from tillroll.operators.enrich import unique_customers, with_line_metrics
-from tillroll.plans.quality import parse_order_feed
+from tillroll.plans.quality import parse_order_feed, read_if_present
 from tillroll.sources.schemas import ORDER_FEED, ORDERS
 from tillroll.streaming.sinks import read_batches, read_latest, write_batch
 
@@ -333,11 +332,9 @@ def start_order_ingest(
     def stored_keys(months: list[str], batch_id: int) -> DataFrame | None:
         frames = []
         for part in ("orders", "quarantine"):
-            try:
-                rows = spark.read.schema(_stored_feed_schema()).parquet(f"{out}/{part}")
-            except AnalysisException:
-                continue
-            frames.append(rows.filter((F.col("batch") < batch_id) & F.col("file_month").isin(months)).select(*keys))
+            rows = read_if_present(spark, f"{out}/{part}", _stored_feed_schema())
+            if rows is not None:
+                frames.append(rows.filter((F.col("batch") < batch_id) & F.col("file_month").isin(months)).select(*keys))
         if not frames:
             return None
         found = frames[0]

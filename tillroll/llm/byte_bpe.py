@@ -93,6 +93,8 @@ def encode_texts(
     ``chunk_chars`` characters are encoded where they are read. Longer ones are
     cut as the module describes; where two chunks never agree inside an overlap
     (one run of letters longer than that), the text is encoded in one piece.
+    The pieces find their row again by its place in ``docs``, so ``docs`` must
+    come from a stored table, not straight from a shuffle.
     """
     path = ranks_path or default_ranks_path()
     docs = docs.drop(out)

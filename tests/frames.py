@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["retail_orders", "retail_customers", "retail_products", "order_feed_raw"]
+TABLES = ["retail_orders", "retail_customers", "retail_products", "order_feed_raw", "retail_returns", "marketing_spend"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -12,8 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.enrich import ECONOMICS_COLUMNS, order_economics as _order_economics
-from tillroll.plans import approx, baskets, delivery, generate, models, profitability, publish, quality, retention
-from tillroll.sources.tables import load_feed, load_retail
+from tillroll.plans import (
+    acquisition,
+    approx,
+    baskets,
+    delivery,
+    generate,
+    margins,
+    models,
+    profitability,
+    publish,
+    quality,
+    retention,
+)
+from tillroll.sources.tables import load_feed, load_retail, read_table
 from tillroll.storage import fresh_folder, materialize
 
 
@@ -436,3 +448,39 @@ def generate_customers(spark: SparkSession, folder: str) -> DataFrame:
     """As many synthetic customers as the landed customer table holds."""
     customers = load_retail(spark, folder).customers
     return generate.generate_customers(spark, customers, customers.count(), seed=42)
+
+
+def acquisition_payback(spark: SparkSession, folder: str) -> DataFrame:
+    """Marketing spend per new buyer by channel and month, and the months until their profit repays it."""
+    return acquisition.acquisition_payback(_fact(spark, folder), read_table(spark, folder, "marketing_spend"))
+
+
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Gross profit to expect from each buyer over the next year; its quality is stored beside the forecast."""
+    t = load_retail(spark, folder)
+    forecast = acquisition.customer_lifetime_value(t.orders, _order_economics(t.orders, t.customers, t.products))
+    path = fresh_folder(spark, "customer_lifetime_value")
+    quality_row = [(forecast.total_ratio, forecast.top_share)]
+    spark.createDataFrame(quality_row, "expected_to_actual double, top_fifth_share double").write.json(f"{path}/quality")
+    forecast.scores.write.parquet(f"{path}/scores")
+    return spark.read.schema(forecast.scores.schema).parquet(f"{path}/scores").orderBy("customer_id")
+
+
+def basket_margin_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    """Margin of orders holding both products of a pair against orders holding only one."""
+    return baskets.basket_margin_uplift(_fact(spark, folder))
+
+
+def profit_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's change in gross profit split into volume, discount, product cost and delivery."""
+    return margins.profit_change_drivers(_fact(spark, folder))
+
+
+def returns_margin_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: return rate, refunds, and what is left of revenue, profit and margin."""
+    return margins.returns_margin_impact(_fact(spark, folder), read_table(spark, folder, "retail_returns"))
+
+
+def nightly_mart_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean landed and raw order lines, publish all marts from them or none, and return the monthly mart."""
+    return publish.nightly_mart_build(load_retail(spark, folder), load_feed(spark, folder), fresh_folder(spark, "nightly"))

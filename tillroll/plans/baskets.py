@@ -15,7 +15,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions import metrics as M
 from tillroll.operators.combine import scalar_of
+from tillroll.storage import materialize
 
 
 def basket_items(fact: DataFrame) -> DataFrame:
@@ -79,3 +81,51 @@ def frequent_product_sets(fact: DataFrame, min_support: float = 0.002, partition
         )
         .orderBy("size", "items")
     )
+
+
+def basket_margin_uplift(fact: DataFrame) -> DataFrame:
+    """Per product pair, the margin of whole orders holding both against those holding exactly one.
+
+    Orders with exactly one of a pair are those of either product less twice
+    those with both, so only pairs that do meet in a basket are ever listed.
+    """
+    lines = fact.groupBy("order_id", "product_id").agg(*M.money_aggs())
+    orders = lines.groupBy("order_id").agg(*M.money_aggs())
+    items = materialize(lines.select("order_id", "product_id").join(orders, "order_id"), "basket_items")
+
+    sums = {
+        "n": F.count(F.lit(1)),
+        "rev": F.sum("revenue_inr"),
+        "gp": F.coalesce(F.sum("gross_profit_inr"), F.lit(0)),
+        "known": F.count("gross_profit_inr"),
+    }
+    a = items.withColumnRenamed("product_id", "product_a")
+    b = items.select("order_id", F.col("product_id").alias("product_b"))
+    pairs = (
+        a.join(b, "order_id")
+        .where(F.col("product_a") < F.col("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(*[value.alias(name) for name, value in sums.items()])
+    )
+    for side in "ab":
+        alone = items.groupBy(F.col("product_id").alias(f"product_{side}")).agg(*[v.alias(f"{n}_{side}") for n, v in sums.items()])
+        pairs = pairs.join(alone, f"product_{side}")
+
+    def single(name):
+        return F.col(f"{name}_a") + F.col(f"{name}_b") - 2 * F.col(name)
+
+    def margin(gp, rev, known):
+        return F.when(known > 0, M.pct(gp.cast(M.MONEY), rev.cast(M.MONEY)))
+
+    return (
+        pairs.select(
+            "product_a",
+            "product_b",
+            F.col("n").alias("both_orders"),
+            single("n").alias("single_orders"),
+            margin(F.col("gp"), F.col("rev"), F.col("known")).alias("both_margin_pct"),
+            margin(single("gp"), single("rev"), single("known")).alias("single_margin_pct"),
+        )
+        .withColumn("margin_uplift_pct", (F.col("both_margin_pct") - F.col("single_margin_pct")).cast(M.RATE))
+        .orderBy("product_a", "product_b")
+    )

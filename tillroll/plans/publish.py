@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from tillroll.operators.enrich import order_economics
+from tillroll.operators.enrich import FACT_ORDER_COLUMNS, order_economics
 from tillroll.sources.csv_io import read_csv, write_csv
 from tillroll.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from tillroll.sources.tables import RetailTables
-from tillroll.plans import delivery, profitability, retention
+from tillroll.plans import delivery, profitability, quality, retention
 from tillroll.plans.quality import require_consistent
 from tillroll.storage import materialize, run_concurrently
 
@@ -153,3 +155,44 @@ def store_orders_by_month(orders: DataFrame, folder: str) -> DataFrame:
 def read_orders_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder written by :func:`store_orders_by_month`; ``month`` is a date partition column."""
     return spark.read.schema(StructType([*ORDERS.fields, StructField("month", DateType())])).parquet(folder)
+
+
+def nightly_mart_build(tables: RetailTables, feed: DataFrame, folder: str) -> DataFrame:
+    """Clean landed orders and raw order files, then publish the monthly, segment and churn marts from both.
+
+    Every run writes to its own folder under ``folder/runs``: accepted and
+    quarantined lines of both sources, then the marts. Readers find the marts
+    through ``folder/published``, to which a run adds its name once all of them
+    are written. A run that fails, for instance on a line with an unknown
+    customer or product, adds nothing, and the earlier marts stay in force.
+    Returns the published monthly mart.
+    """
+    spark = tables.orders.sparkSession
+    root = folder.rstrip("/")
+    run = uuid.uuid4().hex
+    path = f"{root}/runs/{run}"
+    landed = quality.write_clean_orders(quality.clean_orders(tables.orders, tables.customers, tables.products), f"{path}/landed")
+    parsed = quality.write_parsed_feed(quality.parse_order_feed(feed, tables.customers, tables.products), f"{path}/feed")
+    accepted = [lines.where(F.col("reject_reason").isNull()).select(*FACT_ORDER_COLUMNS) for lines in (landed, parsed)]
+    lines = accepted[0].unionByName(accepted[1])
+    enriched = quality.strict_order_economics(lines, tables.customers, tables.products, f"{path}/unknown_keys")
+    fact = materialize(enriched, "nightly_fact")
+    marts = {
+        "monthly_kpis": profitability.monthly_kpis(fact),
+        "segment_profitability": profitability.segment_profitability(fact),
+        "churn_risk": retention.churn_risk(lines, tables.customers),
+    }
+    run_concurrently([lambda n=n, m=m: m.write.parquet(f"{path}/{n}") for n, m in marts.items()])
+    entry = spark.createDataFrame([(run, time.time_ns())], PUBLISHED)
+    entry.coalesce(1).write.mode("append").parquet(f"{root}/published")
+    return read_published_mart(spark, root, "monthly_kpis").orderBy("month")
+
+
+PUBLISHED = "run string, published_ns bigint"
+
+
+def read_published_mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A mart of the latest completed run of :func:`nightly_mart_build` in ``folder``."""
+    runs = spark.read.schema(PUBLISHED).parquet(f"{folder.rstrip('/')}/published")
+    latest = runs.orderBy(F.desc("published_ns")).first()
+    return spark.read.parquet(f"{folder.rstrip('/')}/runs/{latest['run']}/{name}")

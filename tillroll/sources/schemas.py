@@ -5,9 +5,11 @@ file fails loudly instead of silently changing a column's type.
 """
 
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     DecimalType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -56,6 +58,29 @@ PRODUCTS = StructType(
     ]
 )
 
+RETURNS = StructType(
+    [
+        StructField("return_id", LongType()),
+        StructField("order_id", StringType()),
+        StructField("product_id", StringType()),
+        StructField("return_date", DateType()),
+        StructField("quantity", IntegerType()),
+        StructField("refund_inr", MONEY_LINE),
+        StructField("reason", StringType()),
+        StructField("resaleable", BooleanType()),
+    ]
+)
+
+SPEND = StructType(
+    [
+        StructField("spend_id", LongType()),
+        StructField("spend_date", DateType()),
+        StructField("acquisition_channel", StringType()),
+        StructField("campaign", StringType()),
+        StructField("spend_inr", MONEY_LINE),
+    ]
+)
+
 # The eleven order columns of a raw order file, in file order, all as text.
 FEED_FIELDS = [
     "order_id",
@@ -85,4 +110,6 @@ SCHEMAS = {
     "retail_customers": CUSTOMERS,
     "retail_products": PRODUCTS,
     "order_feed_raw": ORDER_FEED,
+    "retail_returns": RETURNS,
+    "marketing_spend": SPEND,
 }

@@ -144,4 +144,5 @@ def decode_ids(ids: Column, ranks_path: str | None = None, pattern: str = SPLIT_
         token = _token_bytes(path, pattern).__getitem__
         return pa.array([b"".join(map(token, x.values.to_pylist())) if x.is_valid else b"" for x in column], pa.binary())
 
-    return decode(ids)
+    # Were the ids handed over as they are, Spark would nest the encoder in this call and run it a second time.
+    return decode(F.coalesce(ids, F.array().cast("array<int>")))

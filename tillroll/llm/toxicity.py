@@ -1,10 +1,13 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over the terms that tell toxic from other examples.
-An inverted index over the labelled examples keeps, for every term and block
-of examples, the largest weight in the block. A search sums these to an upper
-bound per block, visits blocks from the highest bound down, and stops once no
-block can beat the neighbours found, so the nearest examples by cosine are
+Texts are TF-IDF vectors over all terms of the labelled examples. A term counts
+for more the better it tells toxic from other examples, so a word that only a
+few examples of a small language share still outweighs everyday words.
+
+Inverted lists hold the examples of every term, and for every term and block of
+examples the largest weight in the block. A search sums the lists of the text's
+heaviest terms, bounds by block what its other terms can add, and completes the
+cosine of each example that could still be among the nearest, so these are
 exact. Their votes, weighted by cosine, give the score, and they and their
 shared terms are its evidence.
 """
@@ -17,20 +20,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.storage import materialize
 
 #: Most labelled examples the index may hold for each label; beyond it a fixed choice by hash of the text is taken.
 EXAMPLES = 4096
-#: Most terms of the index.
-TERMS = 512
-#: A term must be in so many examples, and its log-likelihood ratio reach so much.
-LEAST_EXAMPLES, LEAST_RATIO = 4, 30.0
 #: Most labelled rows to learn from; more are thinned by a hash of their id.
 LABELS = 50_000
 BLOCK = 64
+#: Part of a text's squared length that a search leaves to the bounds at first.
+REST = 0.0003
 _FLUSH = 300_000
 _FOLD = bytes(b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
@@ -40,44 +42,105 @@ def terms(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_FOLD).split()
 
 
+class Lists:
+    """Lists of places and weights, one after another; list ``n`` starts at ``starts[n]``."""
+
+    def __init__(self, lists: np.ndarray, places: np.ndarray, weights: np.ndarray, count: int) -> None:
+        order = np.lexsort((places, lists))
+        self.places, self.weights = places[order].astype(np.int32), weights[order].astype(np.float32)
+        self.starts = np.searchsorted(lists[order], np.arange(count + 1))
+
+    def entries(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the entries of the lists ``at`` are, and how many each list has."""
+        sizes = self.starts[at + 1] - self.starts[at]
+        return np.repeat(self.starts[at] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()), sizes
+
+    def sums(self, at: np.ndarray, factors: np.ndarray, count: int) -> np.ndarray:
+        """For each of ``count`` places the sum of its weights in the lists ``at``, times their factors."""
+        entries, sizes = self.entries(at)
+        return np.bincount(self.places[entries], self.weights[entries] * np.repeat(factors, sizes), count)
+
+
 @dataclass
 class ExampleIndex:
-    """Labelled examples as unit vectors, with a bound for every term and block."""
+    """Labelled examples as unit vectors, by term and by example, with a bound for every term and block."""
 
     place: dict[bytes, int]
     idf: np.ndarray
-    weights: np.ndarray
+    by_term: Lists
+    by_example: Lists
+    bounds: Lists
     labels: np.ndarray
     counts: np.ndarray
     ids: np.ndarray
-    bounds: np.ndarray
     prior: float
-    unmatched: float
 
     def nearest(self, at: np.ndarray, vector: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples with the largest cosine, and the cosines; ties go to the first example."""
-        bounds = vector @ self.bounds[at]
-        found, values = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(values) == k and bounds[block] < values[-1]):
-                break
-            members = np.arange(block * BLOCK, min((block + 1) * BLOCK, len(self.labels)))
-            cosines = vector @ self.weights[at, members[0] : members[-1] + 1]
-            found, values = np.concatenate([found, members]), np.concatenate([values, cosines])
-            order = np.lexsort((found, -values))[:k]
-            found, values = found[order], values[order]
-        return found[values > 0], values[values > 0]
-
-
-def _vector(found: list[bytes], place: dict[bytes, int], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    counts = Counter(place[t] for t in found if t in place)
-    at = np.array(sorted(counts), np.int64)
-    weights = np.array([1 + np.log(counts[t]) for t in at]) * idf[at] if len(at) else np.empty(0)
+        size = len(self.labels)
+        order = np.argsort(-vector, kind="stable")
+        rest = np.cumsum(vector[order[::-1]] ** 2)[::-1] <= REST * (vector @ vector)
+        heavy, light = order[~rest], order[rest]
+        sums = self.by_term.sums(at[heavy], vector[heavy], size)
+        found = np.arange(size)
+        if len(light):
+            room = self.bounds.sums(at[light], vector[light], -(-size // BLOCK))
+            least = np.partition(sums, size - k)[size - k] if size > k else 0.0
+            found = np.flatnonzero(sums + np.repeat(room, BLOCK)[:size] >= least - 1e-9)
+            whole = np.zeros(len(self.idf))
+            whole[at] = vector
+            entries, sizes = self.by_example.entries(found)
+            owner = np.repeat(np.arange(len(found)), sizes)
+            sums = np.bincount(owner, self.by_example.weights[entries] * whole[self.by_example.places[entries]], len(found))
+        if len(found) > k:
+            near = sums >= np.partition(sums, len(sums) - k)[len(sums) - k]
+            found, sums = found[near], sums[near]
+        order = np.lexsort((found, -sums))[:k]
+        found, sums = found[order], sums[order]
+        return found[sums > 0], sums[sums > 0]
+
+
+def index_vectors(
+    place: dict[bytes, int], idf: np.ndarray, example: np.ndarray, term: np.ndarray, weight: np.ndarray, labels: np.ndarray, counts: np.ndarray, ids: np.ndarray, prior: float
+) -> ExampleIndex:
+    """An index of examples given as entries of example, term and weight; alike examples should lie side by side."""
+    by_term = Lists(term, example, weight, len(idf))
+    terms, blocks = np.repeat(np.arange(len(idf), dtype=np.int32), np.diff(by_term.starts)), by_term.places // BLOCK
+    first = np.flatnonzero(np.concatenate([[True], (terms[1:] != terms[:-1]) | (blocks[1:] != blocks[:-1])])[: len(terms)])
+    most = np.maximum.reduceat(by_term.weights, first) if len(first) else by_term.weights
+    bounds = Lists(terms[first], blocks[first], most, len(idf))
+    return ExampleIndex(place, idf, by_term, Lists(example, term, weight, len(labels)), bounds, labels, counts, ids, prior)
+
+
+def _vector(counts: dict[bytes, int], place: dict[bytes, int], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The known terms and their weights, as a vector of length 1."""
+    known = [(place[t], n) for t, n in counts.items() if t in place]
+    at, n = np.array(known, np.int64).reshape(-1, 2).T
+    weights = (1 + np.log(n)) * idf[at]
     return at, weights / np.linalg.norm(weights) if len(at) else weights
 
 
-def _informative_terms(examples: DataFrame, text_col: str, label_col: str) -> tuple[dict[bytes, int], np.ndarray, int, int]:
-    """The terms that split the labels best, by log-likelihood ratio over all examples, and their IDF."""
+def term_weights(toxic: np.ndarray, other: np.ndarray, all_toxic: int, all_other: int) -> np.ndarray:
+    """IDF of terms in so many toxic and other examples, times the square of how well they tell the two apart.
+
+    The latter is the log-likelihood ratio. A little is added to it, so every
+    term has a weight.
+    """
+    n, total = toxic + other, all_toxic + all_other
+    share = all_toxic / max(1, total)
+
+    def part(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        return seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))
+
+    ratio = 2 * (
+        part(toxic, n * share) + part(other, n * (1 - share))
+        + part(all_toxic - toxic, (total - n) * share) + part(all_other - other, (total - n) * (1 - share))
+    )
+    return np.log((total + 1) / n) * (np.maximum(ratio, 0) + 0.1) ** 2
+
+
+def _term_counts(examples: DataFrame, text_col: str, label_col: str) -> DataFrame:
+    """In how many toxic and other examples every term is."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = [Counter(), Counter()]
@@ -95,23 +158,8 @@ def _informative_terms(examples: DataFrame, text_col: str, label_col: str) -> tu
                 yield from rows(_FLUSH)
         yield from rows(0)
 
-    both = {r[0]: r[1] for r in examples.groupBy(label_col).count().collect()}
-    toxic, other = both.get(1, 0), both.get(0, 0)
     counts = examples.select(text_col, label_col).mapInArrow(count, "term binary, toxic bigint, other bigint")
-    counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-    n, share = F.col("toxic") + F.col("other"), toxic / max(1, toxic + other)
-
-    def part(seen: Column, expected: Column) -> Column:
-        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
-
-    ratio = 2 * (
-        part(F.col("toxic"), n * share) + part(F.col("other"), n * (1 - share))
-        + part(toxic - F.col("toxic"), (toxic + other - n) * share) + part(other - F.col("other"), (toxic + other - n) * (1 - share))
-    )
-    best = counts.where(n >= LEAST_EXAMPLES).select("term", n.alias("n"), ratio.alias("ratio")).where(F.col("ratio") >= LEAST_RATIO)
-    chosen = best.orderBy(F.desc("ratio"), "term").limit(TERMS).collect()
-    idf = np.array([np.log((toxic + other + 1) / r["n"]) for r in chosen])
-    return {bytes(r["term"]): k for k, r in enumerate(chosen)}, idf, toxic, other
+    return counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", most: int = LABELS) -> DataFrame:
@@ -131,61 +179,65 @@ def fit_examples(
 
     Term statistics cover all of them. The index holds at most ``most`` examples
     a label, and its votes are weighted back to the true share of each label.
-    Examples without any of the chosen terms are only counted.
+    All terms of the examples it holds are indexed.
     """
     examples = examples.where(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("_id"), text_col, F.col(label_col).cast("int").alias("_label")
     )
-    place, idf, toxic, other = _informative_terms(examples, text_col, "_label")
+    order = F.xxhash64("_id")
+    labels = materialize(examples.select("_label", order.alias("order")), "example_labels")
+    sizes = {r[0]: r[1] for r in labels.groupBy("_label").count().collect()}
+    last = [labels.where(F.col("_label") == k).orderBy("order").limit(most).agg(F.max("order")).first()[0] for k in (0, 1)]
+    some = examples.where(order <= F.when(F.col("_label") == 1, F.lit(last[1])).otherwise(F.lit(last[0])).cast("bigint"))
 
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [Counter(place[t] for t in terms(x.as_py()) if t in place) for x in batch.column(1)]
-            rows = [sorted(c.items()) for c in found]
-            yield pa.record_batch(
-                [batch.column(0).cast(pa.int64()), batch.column(2), pa.array([[x for p in r for x in p] for r in rows], pa.list_(pa.int64()))],
-                names=["id", "label", "terms"],
-            )
-
-    rows = materialize(examples.mapInArrow(vectors, "id bigint, label int, terms array<bigint>"), "example_vectors")
-    matched = {r[0]: r[1] for r in rows.where(F.size("terms") > 0).groupBy("label").count().collect()}
-    chosen = []
-    for label in (0, 1):
-        some = rows.where((F.col("label") == label) & (F.size("terms") > 0))
-        chosen += sorted(tuple(r) for r in some.orderBy(F.xxhash64("id"), "id").limit(most).collect())
-    chosen.sort(key=lambda r: (r[2][::2], r[1]))
-    weights = np.zeros((len(place) + 1, len(chosen)), np.float32)
-    for k, (_, _, pairs) in enumerate(chosen):
-        at, n = np.array(pairs[::2]), np.array(pairs[1::2])
-        vector = (1 + np.log(n)) * idf[at]
-        weights[at, k] = vector / np.linalg.norm(vector)
-    labels = np.array([r[1] for r in chosen], np.int64)
-    held = np.bincount(labels, minlength=2)
-    counts = np.array([matched.get(k, 0) / max(1, held[k]) for k in (0, 1)])
-    edges = np.arange(0, max(1, len(chosen)), BLOCK)
-    bounds = np.maximum.reduceat(weights, edges, axis=1) if len(chosen) else np.zeros((len(place) + 1, 0), np.float32)
-    prior = (toxic + 1) / (toxic + other + 2)
-    rest = [other - matched.get(0, 0), toxic - matched.get(1, 0)]
-    return ExampleIndex(place, idf, weights, labels, counts[labels] if len(chosen) else counts[:0], np.array([r[0] or 0 for r in chosen], np.int64), bounds, prior, (rest[1] + prior) / (sum(rest) + 1))
+            found = [Counter(terms(x.as_py())) for x in batch.column(1)]
+            columns = [pa.array([list(c) for c in found], pa.list_(pa.binary())), pa.array([list(c.values()) for c in found], pa.list_(pa.int32()))]
+            yield pa.record_batch([batch.column(0).cast(pa.int64()), batch.column(2), *columns], names=["id", "label", "terms", "n"])
+
+    rows = materialize(some.mapInArrow(count, "id bigint, label int, terms array<binary>, n array<int>"), "example_terms")
+    held = pa.concat_tables([rows.where(F.col("label") == k).orderBy(F.xxhash64("id"), "id").limit(most).toArrow() for k in (0, 1)])
+    used = rows.select(F.explode("terms").alias("term")).distinct()
+    known = _term_counts(examples, text_col, "_label").join(used, "term", "left_semi").toArrow().sort_by("term")
+    toxic, other = sizes.get(1, 0), sizes.get(0, 0)
+    idf = term_weights(known["toxic"].to_numpy().astype(float), known["other"].to_numpy().astype(float), toxic, other)
+
+    example = np.repeat(np.arange(len(held), dtype=np.int32), pc.list_value_length(held["terms"]).to_numpy())
+    term = pc.index_in(pc.list_flatten(held["terms"]), value_set=known["term"].combine_chunks()).to_numpy()
+    weight = (1 + np.log(pc.list_flatten(held["n"]).to_numpy())) * idf[term]
+    weight /= np.sqrt(np.bincount(example, weight**2, len(held)))[example]
+    labels, ids = held["label"].to_numpy().astype(np.int64), pc.fill_null(held["id"], 0).to_numpy()
+    counts = np.array([other, toxic]) / np.maximum(1, np.bincount(labels, minlength=2))
+    # Examples with the same heaviest term share a block.
+    heaviest = np.zeros(len(held), np.int64)
+    order = np.lexsort((weight, example))
+    heaviest[example[order]] = term[order]
+    order = np.lexsort((ids, heaviest))
+    rank = np.argsort(order).astype(np.int32)
+    place = {t: k for k, t in enumerate(known["term"].to_pylist())}
+    return index_vectors(place, idf, rank[example], term, weight, labels[order], counts[labels[order]], ids[order], (toxic + 1) / (toxic + other + 2))
 
 
 def score_toxicity(text: Column, index: ExampleIndex, neighbours: int = 15) -> Column:
     """A struct ``score`` (0 to 1), ``examples`` (ids of the nearest, most alike first) and ``terms`` for a text column.
 
-    A text that shares no term with the index, an empty or NULL one included,
-    gets the share of toxic examples among those that share none either.
+    ``terms`` are all that the text shares with the index, the heaviest first. A
+    text that shares none, an empty or NULL one included, gets the share of toxic
+    examples.
     """
-    shared = index
+    shared = SparkSession.active().sparkContext.broadcast((index, list(index.place)))
 
     def one(text: str | None) -> dict:
-        at, vector = _vector(terms(text), shared.place, shared.idf)
-        near, cosines = shared.nearest(at, vector, neighbours) if len(at) else ((), ())
+        index, names = shared.value
+        at, vector = _vector(Counter(terms(text)), index.place, index.idf)
+        near, cosines = index.nearest(at, vector, neighbours) if len(at) else ((), ())
         if not len(near):
-            return {"score": shared.unmatched, "examples": [], "terms": []}
-        votes = cosines**4 * shared.counts[near]
-        score = (float(votes @ shared.labels[near]) + 0.1 * shared.prior) / (float(votes.sum()) + 0.1)
-        names = [list(shared.place)[t].decode("utf-8", "replace") for t in at]
-        return {"score": score, "examples": shared.ids[near].tolist(), "terms": names}
+            return {"score": index.prior, "examples": [], "terms": []}
+        votes = cosines**4 * index.counts[near]
+        score = (float(votes @ index.labels[near]) + 0.1 * index.prior) / (float(votes.sum()) + 0.1)
+        heaviest = at[np.argsort(-vector, kind="stable")].tolist()
+        return {"score": score, "examples": index.ids[near].tolist(), "terms": [names[t].decode("utf-8", "replace") for t in heaviest]}
 
     kind = pa.struct([("score", pa.float64()), ("examples", pa.list_(pa.int64())), ("terms", pa.list_(pa.string()))])
 

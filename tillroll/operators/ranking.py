@@ -59,7 +59,13 @@ def count_below_few_values(df: DataFrame, value: str, out: str) -> DataFrame:
 
 
 def row_number_within(
-    df: DataFrame, groups: list[str], order: list[Column], out: str, partitions: int | None = None, ties: bool = False
+    df: DataFrame,
+    groups: list[str],
+    order: list[Column],
+    out: str,
+    partitions: int | None = None,
+    ties: bool = False,
+    kind: str = "int",
 ) -> DataFrame:
     """Add ``out``: 1, 2, 3... within each group in ``order``, with no group held by one task.
 
@@ -68,7 +74,8 @@ def row_number_within(
     partition plus the group's row count in all earlier partitions. ``order``
     must make rows unique within a group (end it with a key), unless ``ties``
     is set: then rows equal in ``order``, which always share a partition, get
-    the same rank and the next rank skips them.
+    the same rank and the next rank skips them. ``kind`` is the type of
+    ``out``; groups of two billion rows or more need ``bigint``.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -88,6 +95,6 @@ def row_number_within(
     for g in groups:
         cond = cond & local[g].eqNullSafe(offsets[f"_o_{g}"])
     joined = local.join(offsets, cond).drop(offsets["_pid"])
-    return joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("int")).drop(
+    return joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast(kind)).drop(
         "_pid", "_local", "_offset", *[f"_o_{g}" for g in groups]
     )

@@ -14,6 +14,7 @@ from tillroll.llm import (
     near_duplicates,
     repeated_bytes,
     repeated_passages,
+    shingle_overlap,
     toxicity,
     warc,
 )
@@ -61,6 +62,11 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of distinct shingles and the smallest id among those that share four fifths of them."""
+    return shingle_overlap.overlap_groups(read_table(spark, folder, "documents"), shingle=4, percent=80)
+
+
 def text_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model scores of every document, learned from the four fifths that are not held out."""
     docs = read_table(spark, folder, "documents").withColumn("learn", fold("doc_id", 5) != 1)

@@ -161,22 +161,24 @@ def _overlap_links(docs: DataFrame, classes: DataFrame, shingle: int, percent: i
 
     entries = some.select("_class", "_size", F.explode(F.slice("_kept", 1, lists_needed(percent))).alias("_value"))
     blocks = F.greatest(F.ceil(F.count("*") / BLOCK_CLASSES), F.ceil(F.sum("_size") / BLOCK_SHINGLES)).cast("int")
-    lists = entries.groupBy("_value").agg(F.count("*").alias("_n"), blocks.alias("_blocks")).where("_n > 1").drop("_n")
+    members = F.count("*").alias("_n"), F.bit_xor(F.xxhash64("_class")).alias("_all"), F.min("_class").alias("_least")
+    lists = entries.groupBy("_value").agg(*members, blocks.alias("_blocks")).where("_n > 1")
+    # Of lists with the same members the one with the smallest value sees every pair first.
+    lists = lists.groupBy("_n", "_all", "_least", "_blocks").agg(F.min("_value").alias("_value")).select("_value", "_blocks")
     # Two blocks meet in the cell named for both; a list of one block is a single cell.
     block, other = F.pmod("_class", "_blocks").cast("int"), F.sequence(F.lit(0), F.col("_blocks") - 1)
     pairs = F.transform(F.filter(other, lambda b: b != block), lambda b: F.least(b, block) * F.col("_blocks") + F.greatest(b, block))
     cells = F.when(F.col("_blocks") == 1, F.array(F.lit(0))).otherwise(pairs)
     entries = entries.join(lists, "_value").select("_value", F.explode(cells).alias("_cell"), "_class")
 
-    @F.arrow_udf("struct<_class:bigint,_set:binary>")
-    def full_set(texts: pa.Array) -> pa.Array:
-        sets = [shingle_set(t.as_py(), shingle).tobytes() for t in texts]
-        return pa.StructArray.from_arrays(
-            [pa.array([xxh64_intdigest(s) - 2**63 for s in sets], pa.int64()), pa.array(sets, pa.binary())], ["_class", "_set"]
-        )
+    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(t.as_py(), shingle).tobytes() for t in batch.column(0)]
+            classes = pa.array([xxh64_intdigest(s) - 2**63 for s in sets], pa.int64())
+            yield pa.record_batch([classes, pa.array(sets, pa.binary())], names=["_class", "_set"])
 
-    texts = docs.join(some.select(F.col("_first").alias("_id")).distinct(), "_id")
-    sets = texts.select(full_set("_text").alias("_found")).select("_found.*")
+    wanted = materialize(some.select(F.col("_first").alias("_id")).distinct(), "possible_partners")
+    sets = docs.join(wanted, "_id").select("_text").mapInArrow(full_sets, "_class bigint, _set binary")
     met = entries.join(sets, "_class").select("_value", "_cell", "_class", "_set")
     return met.repartition("_value", "_cell").sortWithinPartitions("_value", "_cell", "_class").mapInArrow(
         lambda batches: _links_in_lists(batches, percent), "a bigint, b bigint"

@@ -17,12 +17,14 @@ from tillroll.plans import (
     approx,
     baskets,
     delivery,
+    forecast,
     generate,
     margins,
     models,
     profitability,
     publish,
     quality,
+    repeat_buyers,
     retention,
 )
 from tillroll.sources.tables import load_feed, load_retail, read_table
@@ -484,3 +486,40 @@ def returns_margin_impact(spark: SparkSession, folder: str) -> DataFrame:
 def nightly_mart_build(spark: SparkSession, folder: str) -> DataFrame:
     """Clean landed and raw order lines, publish all marts from them or none, and return the monthly mart."""
     return publish.nightly_mart_build(load_retail(spark, folder), load_feed(spark, folder), fresh_folder(spark, "nightly"))
+
+
+def repeat_purchase_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each segment's first-time buyers still without a second order, by days since the first."""
+    t = load_retail(spark, folder)
+    return repeat_buyers.repeat_purchase_survival(t.orders, t.customers)
+
+
+def discount_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Per segment, whether a deep discount on the first order brings buyers back, comparing like with like."""
+    t = load_retail(spark, folder)
+    return repeat_buyers.discount_effect(t.orders, _order_economics(t.orders, t.customers, t.products))
+
+
+def purchase_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that buyers take one after another over time, with support and confidence."""
+    return baskets.purchase_sequences(_fact(spark, folder))
+
+
+def spend_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost, new buyers and their profit per campaign, each buyer credited to the last booking before the first order."""
+    return acquisition.spend_attribution(_fact(spark, folder), read_table(spark, folder, "marketing_spend"))
+
+
+def sla_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of steady late-delivery rate per region."""
+    t = load_retail(spark, folder)
+    return delivery.sla_change_points(t.orders, t.customers, _order_economics(t.orders, t.customers, t.products))
+
+
+def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected revenue per category for three months; its error is stored beside the forecast."""
+    t = load_retail(spark, folder)
+    found = forecast.monthly_sales_forecast(t.orders, _order_economics(t.orders, t.customers, t.products))
+    errors = spark.createDataFrame([(found.error_inr, found.last_year_error_inr)], "error_inr double, last_year_error_inr double")
+    errors.write.json(f"{fresh_folder(spark, 'monthly_sales_forecast')}/quality")
+    return found.forecast

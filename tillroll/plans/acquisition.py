@@ -78,6 +78,43 @@ def acquisition_payback(fact: DataFrame, spend: DataFrame) -> DataFrame:
     ).orderBy("acquisition_channel", "month")
 
 
+def spend_attribution(fact: DataFrame, spend: DataFrame) -> DataFrame:
+    """Per channel and campaign: its cost, the new buyers it won, the cost of each and the profit they brought.
+
+    A buyer is won by the latest booking in their channel up to the day of the
+    first order; credit notes win nobody. A channel's other buyers form one row
+    that is not ``attributed``. Buyers and bookings are summed by day before
+    they meet, so even a channel that holds most buyers is matched over no more
+    rows than there are days.
+    """
+    buyers = fact.groupBy("customer_id", _channel()).agg(
+        F.min("order_date").alias("_day"), F.coalesce(M.sum_money("gross_profit_inr"), F.lit(0)).alias("_profit")
+    )
+    won = buyers.groupBy("acquisition_channel", "_day").agg(F.count(F.lit(1)).alias("_buyers"), F.sum("_profit").alias("_profit"))
+    bookings = spend.distinct().select(_channel(), "campaign", "spend_id", "spend_inr", F.col("spend_date").alias("_day"))
+    last = bookings.where("spend_inr IS NULL OR spend_inr >= 0").groupBy("acquisition_channel", "_day").agg(
+        F.max(F.struct("spend_id", "campaign")).alias("_booking")
+    )
+    days = won.unionByName(last, allowMissingColumns=True).groupBy("acquisition_channel", "_day").agg(
+        *[F.max(c).alias(c) for c in ("_buyers", "_profit", "_booking")]
+    )
+    so_far = Window.partitionBy("acquisition_channel").orderBy("_day")
+    credited = days.withColumn("_booking", F.last("_booking", ignorenulls=True).over(so_far)).where("_buyers IS NOT NULL")
+    credited = credited.select(
+        "acquisition_channel", "_booking.campaign", F.col("_booking").isNotNull().alias("attributed"), "_buyers", "_profit"
+    )
+    cost = bookings.select("acquisition_channel", "campaign", F.lit(True).alias("attributed"), "spend_inr")
+    totals = credited.unionByName(cost, allowMissingColumns=True).groupBy("acquisition_channel", "campaign", "attributed").agg(
+        F.coalesce(M.sum_money("spend_inr"), F.lit(0)).cast(M.MONEY).alias("spend_inr"),
+        F.coalesce(F.sum("_buyers"), F.lit(0)).alias("new_buyers"),
+        F.coalesce(M.sum_money("_profit"), F.lit(0)).cast(M.MONEY).alias("profit_inr"),
+    )
+    return totals.select(
+        "acquisition_channel", "campaign", "attributed", "spend_inr", "new_buyers",
+        M.money_quotient("spend_inr", "new_buyers").alias("cac_inr"), "profit_inr",
+    ).orderBy("acquisition_channel", F.desc("attributed"), "campaign")
+
+
 @dataclass
 class ValueForecast:
     """Expected profit per buyer and, where the outcome is known, how the forecast compares with it.

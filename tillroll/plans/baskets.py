@@ -11,7 +11,9 @@ candidate sets per basket.
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from decimal import ROUND_CEILING, Decimal
+
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -129,3 +131,36 @@ def basket_margin_uplift(fact: DataFrame) -> DataFrame:
         .withColumn("margin_uplift_pct", (F.col("both_margin_pct") - F.col("single_margin_pct")).cast(M.RATE))
         .orderBy("product_a", "product_b")
     )
+
+
+def purchase_sequences(fact: DataFrame, min_share: float | str = 0.01) -> DataFrame:
+    """Products that at least ``min_share`` of all buyers take one after another, on later and later days.
+
+    ``items`` is a sequence of two or more products, of any length; a product
+    may repeat and other purchases may lie between. ``confidence`` is the share
+    of buyers who go on to the last product after taking those before it. Spark
+    ML's PrefixSpan mines the histories; products of one day do not follow each
+    other, so only its patterns with a single product a day are kept.
+    """
+    days = fact.groupBy("customer_id", "order_date").agg(F.collect_set("product_id").alias("products"))
+    history = F.array_sort(F.collect_list(F.struct("order_date", "products")))
+    histories = days.groupBy("customer_id").agg(history.alias("days")).select(F.col("days.products").alias("sequence"))
+    histories = materialize(histories, "purchase_histories")
+    buyers = histories.count()
+    if not buyers:
+        return histories.selectExpr("array('') AS items", "0L AS buyers", "0D AS support", "0D AS confidence").limit(0)
+    least = max(1, int((Decimal(str(min_share)) * buyers).to_integral_value(ROUND_CEILING)))
+    # Half a buyer below the exact count, so that rounding of the share cannot drop a sequence.
+    miner = PrefixSpan(minSupport=(least - 0.5) / buyers, maxPatternLength=2**31 - 1, maxLocalProjDBSize=32_000_000)
+    found = miner.findFrequentSequentialPatterns(histories)
+    one_a_day = found.where(F.forall("sequence", lambda day: F.size(day) == 1))
+    followed = materialize(one_a_day.select(F.flatten("sequence").alias("items"), F.col("freq").alias("buyers")), "sequences")
+    before = followed.select(F.col("items").alias("_start"), F.col("buyers").alias("_started"))
+    start = F.slice("items", 1, F.size("items") - 1)
+    return (
+        followed.where(F.size("items") > 1)
+        .withColumn("_start", start)
+        .join(before, "_start")
+        .select("items", "buyers", (F.col("buyers") / buyers).alias("support"), (F.col("buyers") / F.col("_started")).alias("confidence"))
+        .orderBy(F.desc("buyers"), "items")
+    )

@@ -1,8 +1,9 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over all terms of the labelled examples. A term counts
-for more the better it tells toxic from other examples, so a word that only a
-few examples of a small language share still outweighs everyday words.
+Texts are vectors over all terms of the labelled examples, weighted by term
+frequency, inverse document frequency and how well a term tells toxic from other
+examples. Without the last, the subject of a long text outweighs the few words
+that make it toxic, and its nearest examples are those on the same subject.
 
 Inverted lists hold the examples of every term, and for every term and block of
 examples the largest weight in the block. A search sums the lists of the text's
@@ -23,6 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tillroll.storage import materialize
 
@@ -43,29 +45,46 @@ def terms(text: str | None) -> list[bytes]:
 
 
 class Lists:
-    """Lists of places and weights, one after another; list ``n`` starts at ``starts[n]``."""
+    """Lists of places and weights, one after another; list ``n`` starts at ``starts[n]``.
 
-    def __init__(self, lists: np.ndarray, places: np.ndarray, weights: np.ndarray, count: int) -> None:
+    Lists that name over an eighth of the places are also kept as plain rows,
+    which add up several times faster.
+    """
+
+    def __init__(self, lists: np.ndarray, places: np.ndarray, weights: np.ndarray, count: int, width: int) -> None:
         order = np.lexsort((places, lists))
         self.places, self.weights = places[order].astype(np.int32), weights[order].astype(np.float32)
         self.starts = np.searchsorted(lists[order], np.arange(count + 1))
+        crowded = np.flatnonzero(8 * np.diff(self.starts) > width)
+        self.row = np.full(count, -1, np.int32)
+        self.row[crowded] = np.arange(len(crowded))
+        self.rows = np.zeros((len(crowded), width), np.float32)
+        entries, sizes = self.entries(crowded)
+        self.rows[np.repeat(np.arange(len(crowded)), sizes), self.places[entries]] = self.weights[entries]
 
     def entries(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the entries of the lists ``at`` are, and how many each list has."""
         sizes = self.starts[at + 1] - self.starts[at]
         return np.repeat(self.starts[at] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()), sizes
 
-    def sums(self, at: np.ndarray, factors: np.ndarray, count: int) -> np.ndarray:
-        """For each of ``count`` places the sum of its weights in the lists ``at``, times their factors."""
-        entries, sizes = self.entries(at)
-        return np.bincount(self.places[entries], self.weights[entries] * np.repeat(factors, sizes), count)
+    def sums(self, at: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        """For each place the sum of its weights in the lists ``at``, times their factors."""
+        row = self.row[at]
+        short = row < 0
+        entries, sizes = self.entries(at[short])
+        total = np.bincount(self.places[entries], self.weights[entries] * np.repeat(factors[short], sizes), self.rows.shape[1])
+        return total + factors[~short].astype(np.float32) @ self.rows[row[~short]]
 
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples as unit vectors, by term and by example, with a bound for every term and block."""
+    """Labelled examples as unit vectors, by term and by example, with a bound for every term and block.
+
+    ``hashes`` are those of the terms, in ascending order; a term's place among
+    them is its number. ``scratch`` has a zero for every term between searches.
+    """
 
-    place: dict[bytes, int]
+    hashes: np.ndarray
     idf: np.ndarray
     by_term: Lists
     by_example: Lists
@@ -74,6 +93,16 @@ class ExampleIndex:
     counts: np.ndarray
     ids: np.ndarray
     prior: float
+    scratch: np.ndarray
+
+    def vector(self, counts: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        """The numbers of the known terms, their weights as a vector of length 1, and the terms."""
+        hashes = np.array([xxh64_intdigest(term) for term in counts], np.uint64)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), max(0, len(self.hashes) - 1))
+        known = np.flatnonzero(self.hashes[at] == hashes) if len(self.hashes) else np.empty(0, np.int64)
+        at, names = at[known], list(counts)
+        weights = (1 + np.log(np.array(list(counts.values()), float)[known])) * self.idf[at]
+        return at, weights / np.linalg.norm(weights) if len(at) else weights, [names[n] for n in known.tolist()]
 
     def nearest(self, at: np.ndarray, vector: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples with the largest cosine, and the cosines; ties go to the first example."""
@@ -81,17 +110,17 @@ class ExampleIndex:
         order = np.argsort(-vector, kind="stable")
         rest = np.cumsum(vector[order[::-1]] ** 2)[::-1] <= REST * (vector @ vector)
         heavy, light = order[~rest], order[rest]
-        sums = self.by_term.sums(at[heavy], vector[heavy], size)
+        sums = self.by_term.sums(at[heavy], vector[heavy])
         found = np.arange(size)
         if len(light):
-            room = self.bounds.sums(at[light], vector[light], -(-size // BLOCK))
+            room = self.bounds.sums(at[light], vector[light])
             least = np.partition(sums, size - k)[size - k] if size > k else 0.0
-            found = np.flatnonzero(sums + np.repeat(room, BLOCK)[:size] >= least - 1e-9)
-            whole = np.zeros(len(self.idf))
-            whole[at] = vector
+            found = np.flatnonzero(sums + np.repeat(room, BLOCK)[:size] >= least - 1e-5)
+            self.scratch[at] = vector
             entries, sizes = self.by_example.entries(found)
             owner = np.repeat(np.arange(len(found)), sizes)
-            sums = np.bincount(owner, self.by_example.weights[entries] * whole[self.by_example.places[entries]], len(found))
+            sums = np.bincount(owner, self.by_example.weights[entries] * self.scratch[self.by_example.places[entries]], len(found))
+            self.scratch[at] = 0
         if len(found) > k:
             near = sums >= np.partition(sums, len(sums) - k)[len(sums) - k]
             found, sums = found[near], sums[near]
@@ -101,23 +130,16 @@ class ExampleIndex:
 
 
 def index_vectors(
-    place: dict[bytes, int], idf: np.ndarray, example: np.ndarray, term: np.ndarray, weight: np.ndarray, labels: np.ndarray, counts: np.ndarray, ids: np.ndarray, prior: float
+    hashes: np.ndarray, idf: np.ndarray, example: np.ndarray, term: np.ndarray, weight: np.ndarray, labels: np.ndarray, counts: np.ndarray, ids: np.ndarray, prior: float
 ) -> ExampleIndex:
     """An index of examples given as entries of example, term and weight; alike examples should lie side by side."""
-    by_term = Lists(term, example, weight, len(idf))
+    blocks_in_all = -(-len(labels) // BLOCK)
+    by_term = Lists(term, example, weight, len(idf), len(labels))
     terms, blocks = np.repeat(np.arange(len(idf), dtype=np.int32), np.diff(by_term.starts)), by_term.places // BLOCK
     first = np.flatnonzero(np.concatenate([[True], (terms[1:] != terms[:-1]) | (blocks[1:] != blocks[:-1])])[: len(terms)])
     most = np.maximum.reduceat(by_term.weights, first) if len(first) else by_term.weights
-    bounds = Lists(terms[first], blocks[first], most, len(idf))
-    return ExampleIndex(place, idf, by_term, Lists(example, term, weight, len(labels)), bounds, labels, counts, ids, prior)
-
-
-def _vector(counts: dict[bytes, int], place: dict[bytes, int], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The known terms and their weights, as a vector of length 1."""
-    known = [(place[t], n) for t, n in counts.items() if t in place]
-    at, n = np.array(known, np.int64).reshape(-1, 2).T
-    weights = (1 + np.log(n)) * idf[at]
-    return at, weights / np.linalg.norm(weights) if len(at) else weights
+    bounds = Lists(terms[first], blocks[first], most, len(idf), blocks_in_all)
+    return ExampleIndex(hashes, idf, by_term, Lists(example, term, weight, len(labels), len(idf)), bounds, labels, counts, ids, prior, np.zeros(len(idf)))
 
 
 def term_weights(toxic: np.ndarray, other: np.ndarray, all_toxic: int, all_other: int) -> np.ndarray:
@@ -199,7 +221,10 @@ def fit_examples(
     rows = materialize(some.mapInArrow(count, "id bigint, label int, terms array<binary>, n array<int>"), "example_terms")
     held = pa.concat_tables([rows.where(F.col("label") == k).orderBy(F.xxhash64("id"), "id").limit(most).toArrow() for k in (0, 1)])
     used = rows.select(F.explode("terms").alias("term")).distinct()
-    known = _term_counts(examples, text_col, "_label").join(used, "term", "left_semi").toArrow().sort_by("term")
+    known = _term_counts(examples, text_col, "_label").join(used, "term", "left_semi").toArrow()
+    hashes = np.array([xxh64_intdigest(term.as_py()) for term in known["term"]], np.uint64)
+    order = np.argsort(hashes)
+    known, hashes = known.take(order), hashes[order]
     toxic, other = sizes.get(1, 0), sizes.get(0, 0)
     idf = term_weights(known["toxic"].to_numpy().astype(float), known["other"].to_numpy().astype(float), toxic, other)
 
@@ -215,8 +240,7 @@ def fit_examples(
     heaviest[example[order]] = term[order]
     order = np.lexsort((ids, heaviest))
     rank = np.argsort(order).astype(np.int32)
-    place = {t: k for k, t in enumerate(known["term"].to_pylist())}
-    return index_vectors(place, idf, rank[example], term, weight, labels[order], counts[labels[order]], ids[order], (toxic + 1) / (toxic + other + 2))
+    return index_vectors(hashes, idf, rank[example], term, weight, labels[order], counts[labels[order]], ids[order], (toxic + 1) / (toxic + other + 2))
 
 
 def score_toxicity(text: Column, index: ExampleIndex, neighbours: int = 15) -> Column:
@@ -226,17 +250,17 @@ def score_toxicity(text: Column, index: ExampleIndex, neighbours: int = 15) -> C
     text that shares none, an empty or NULL one included, gets the share of toxic
     examples.
     """
-    shared = SparkSession.active().sparkContext.broadcast((index, list(index.place)))
+    shared = SparkSession.active().sparkContext.broadcast(index)
 
     def one(text: str | None) -> dict:
-        index, names = shared.value
-        at, vector = _vector(Counter(terms(text)), index.place, index.idf)
+        index = shared.value
+        at, vector, names = index.vector(Counter(terms(text)))
         near, cosines = index.nearest(at, vector, neighbours) if len(at) else ((), ())
         if not len(near):
             return {"score": index.prior, "examples": [], "terms": []}
         votes = cosines**4 * index.counts[near]
         score = (float(votes @ index.labels[near]) + 0.1 * index.prior) / (float(votes.sum()) + 0.1)
-        heaviest = at[np.argsort(-vector, kind="stable")].tolist()
+        heaviest = np.argsort(-vector, kind="stable").tolist()
         return {"score": score, "examples": index.ids[near].tolist(), "terms": [names[t].decode("utf-8", "replace") for t in heaviest]}
 
     kind = pa.struct([("score", pa.float64()), ("examples", pa.list_(pa.int64())), ("terms", pa.list_(pa.string()))])

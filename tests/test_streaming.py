@@ -99,3 +99,37 @@ def test_snapshots_keep_results_and_shorten_reads(spark, scratch_dir):
     assert os.path.isdir(mart + "_snapshots")
     fact = order_economics(t.orders, t.customers, t.products)
     assert _same(S.read_monthly_kpis(spark, mart), profitability.monthly_kpis(fact))
+
+
+def test_churn_alerts_rise_with_time_and_late_lines_withdraw_them(spark, scratch_dir):
+    """Lines made up for the test land in four deliveries, the job stopping after each."""
+    landing, store, checkpoint = (os.path.join(scratch_dir, x) for x in ["landing", "store", "ck"])
+    customers = spark.createDataFrame([(c, "India", "Family") for c in ("A", "A", "B")], "customer_id string, country string, segment string")
+
+    def deliver(name, lines):
+        rows = spark.createDataFrame(lines, "customer_id string, day string").selectExpr("customer_id", "CAST(day AS DATE) AS order_date")
+        rows.write.parquet(f"{landing}/{name}")
+        S.start_churn_alerts(spark, landing, store, checkpoint, trigger_once=True).awaitTermination()
+        found = S.read_churn_alerts(spark, store, customers).collect()
+        return [(r["customer_id"], *(str(r[c]) for c in ("last_order_date", "alert_date", "returned_on"))) for r in found]
+
+    assert deliver("a", [("A", "2025-01-01"), ("B", "2025-01-10"), ("B", "2025-03-31")]) == []
+    # Another buyer's order, even an unknown one's, moves the clock to the 90th day.
+    alert = ("A", "2025-01-01", "2025-04-01", "None")
+    assert deliver("b", [("Z", "2025-04-01")]) == [alert]
+    assert deliver("c", [("A", "2025-06-01")]) == [(*alert[:3], "2025-06-01")]
+    # A late line shows that A was never away for 90 days; B's silence is due by now.
+    last = deliver("d", [("A", "2025-03-05"), ("A", "2025-03-05"), ("Z", "2025-07-01")])
+    assert last == [("B", "2025-03-31", "2025-06-29", "None")]
+
+
+def test_alerts_without_a_return_are_the_churned_customers(spark, scratch_dir):
+    t = load_retail(spark, table_dir("odd"))
+    landing, store, checkpoint = (os.path.join(scratch_dir, x) for x in ["landing", "store", "ck"])
+    period = F.date_format("loaded_at", "yyyy-MM")
+    periods = _periods(t.orders, period)
+    for some in (periods[:9], periods[9:]):
+        _land(t.orders, landing, period, some)
+        S.start_churn_alerts(spark, landing, store, checkpoint, trigger_once=True, files_per_batch=5).awaitTermination()
+    away = S.read_churn_alerts(spark, store, t.customers).where("returned_on IS NULL").select("customer_id", "last_order_date")
+    assert _same(away, retention.churn_risk_customers(t.orders, t.customers).select("customer_id", "last_order_date"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     DecimalType,
     IntegerType,
@@ -427,3 +428,73 @@ def read_progress(spark: SparkSession, store: str) -> DataFrame:
     return read_batches(spark, f"{store}/progress", PROGRESS).orderBy("batch")
 
 
+
+
+# --- churn alerts --------------------------------------------------------------
+
+GAP_KEYS = ["customer_id", "last_order_date"]
+GAPS = StructType(
+    [StructField("customer_id", StringType()), StructField("last_order_date", DateType()), StructField("next_order_date", DateType())]
+)
+ALERTS = StructType([*GAPS.fields, StructField("active", BooleanType())])
+CLOCK = StructType([StructField("latest", DateType())])
+
+
+def start_churn_alerts(
+    spark: SparkSession,
+    landing: str,
+    store: str,
+    checkpoint: str,
+    days: int = 90,
+    trigger_once: bool = False,
+    interval: str = "1 minute",
+    files_per_batch: int = 10,
+    compact_every: int | None = 50,
+) -> StreamingQuery:
+    """Raise an alert when a buyer has gone ``days`` without an order, and note when they come back.
+
+    Streaming state holds the days on which each buyer ordered. The latest order
+    date seen is the clock. Every batch restates the gaps between orders of the
+    buyers it touched, under ``store/gaps``, then looks at two kinds of gaps:
+    those that became due as the clock moved on, whether or not their buyer was
+    heard of, and older ones of touched buyers, whose alert a late line may
+    withdraw. The outcome goes to ``store/alerts``, one row per alert and batch
+    that changed it. A batch that is run again after a stop replaces its rows.
+    """
+    ordered = order_stream(spark, landing, files_per_batch).groupBy("customer_id").agg(
+        F.sort_array(F.collect_set("order_date")).alias("days")
+    )
+
+    def watch(batch: DataFrame, batch_id: int) -> None:
+        gap = F.explode(F.arrays_zip(F.col("days").alias("last_order_date"), F.slice("days", 2, F.size("days")).alias("next_order_date")))
+        touched = batch.select("customer_id", gap.alias("gap")).select("customer_id", "gap.last_order_date", "gap.next_order_date")
+        write_batch(touched, batch_id, f"{store}/gaps", GAPS, GAP_KEYS, compact_every)
+        touched = read_batches(spark, f"{store}/gaps", GAPS).where(F.col("batch") == batch_id).drop("batch")
+
+        clock = read_if_present(spark, f"{store}/clock", StructType([*CLOCK.fields, StructField("batch", LongType())]))
+        before = None if clock is None else clock.where(F.col("batch") < batch_id).agg(F.max("latest")).first()[0]
+        now = max(filter(None, [before, touched.agg(F.max("last_order_date")).first()[0]]), default=None)
+        was_due, is_due = (F.col("last_order_date") <= F.date_sub(F.lit(date).cast("date"), days) for date in (before, now))
+        was_due = F.coalesce(was_due, F.lit(False))
+
+        due = read_latest(spark, f"{store}/gaps", GAPS, GAP_KEYS, upto=batch_id).where(is_due & ~was_due)
+        away = F.col("next_order_date").isNull() | (F.date_diff("next_order_date", "last_order_date") > days)
+        changed = due.where(away).unionByName(touched.where(was_due)).withColumn("active", away)
+        write_batch(changed, batch_id, f"{store}/alerts", ALERTS, GAP_KEYS, compact_every)
+        write_batch(spark.createDataFrame([(now,)], CLOCK), batch_id, f"{store}/clock")
+
+    return _start(ordered.writeStream.outputMode("update").foreachBatch(watch), checkpoint, trigger_once, interval, None)
+
+
+def read_churn_alerts(spark: SparkSession, store: str, customers: DataFrame, days: int = 90) -> DataFrame:
+    """The alerts that stand, each with the day the buyer came back, if they did."""
+    standing = read_latest(spark, f"{store}/alerts", ALERTS, GAP_KEYS).where("active")
+    side = unique_customers(customers, "customer_id", "country", "segment")
+    return standing.join(side, "customer_id").select(
+        "customer_id",
+        "country",
+        "segment",
+        "last_order_date",
+        F.date_add("last_order_date", days).alias("alert_date"),
+        F.col("next_order_date").alias("returned_on"),
+    ).orderBy("customer_id", "last_order_date")

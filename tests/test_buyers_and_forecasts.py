@@ -9,10 +9,11 @@ from fractions import Fraction
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import table_dir
 from tillroll.operators.enrich import order_economics
-from tillroll.plans import baskets, delivery, forecast, repeat_buyers
+from tillroll.plans import baskets, delivery, forecast, offers, repeat_buyers
 from tillroll.sources.tables import load_retail
 
 START = dt.date(2025, 1, 1)
@@ -133,3 +134,24 @@ def test_forecast_beats_last_year_and_ignores_later_rows(spark):
     live = forecast.monthly_sales_forecast(t.orders, fact, last_month="2025-12-31")
     assert live.error_inr is None and live.forecast.count() == len(rows)
     assert forecast.monthly_sales_forecast(t.orders, fact.limit(0)).forecast.collect() == []
+
+
+def test_offers_are_new_to_the_customer_and_as_good_as_best_sellers(spark):
+    t, fact = fact_of(spark, "sf0.01")
+    found = offers.next_product_offers(t.orders, t.products, fact)
+    assert found.hit_rate >= 0.8 * found.best_seller_hit_rate > 0
+    until = t.orders.selectExpr("date_sub(max(order_date), 180)").first()[0]
+    past = fact.where(fact.order_date <= until)
+    assert found.offers.join(past, ["customer_id", "product_id"], "left_semi").isEmpty()
+    lapsed = past.groupBy("customer_id").agg({"order_date": "max"}).toDF("customer_id", "last").where(f"last <= date_sub('{until}', 90)")
+    per_customer = found.offers.groupBy("customer_id").agg(F.sum("offer_rank").alias("ranks"), F.count("*").alias("n"))
+    assert per_customer.where("ranks = 15 AND n = 5").count() == per_customer.count() == lapsed.count() >= 1000
+    again = offers.next_product_offers(t.orders, t.products, past, as_of=str(until))
+    assert again.offers.exceptAll(found.offers).isEmpty()
+
+
+def test_offers_rank_by_taste_and_run_out_with_the_catalogue(spark):
+    catalogue = spark.createDataFrame([("A1", "a", 9), ("A2", "a", 6), ("B1", "b", 9), ("B2", "b", 5), ("B3", "b", 0)], "product_id string, category string, lines bigint")
+    bought = spark.createDataFrame([("X", "B1", "b", 3), ("Y", "A1", "a", 1), ("Y", "A2", "a", 1), ("Y", "B1", "b", 1), ("Y", "B2", "b", 1)], "customer_id string, product_id string, category string, lines bigint")
+    found = offers.likeliest_unbought(bought.select("customer_id").distinct(), bought, catalogue, 3, prior=1.0).collect()
+    assert sorted(map(tuple, found)) == [("X", 1, "B2"), ("X", 2, "A1"), ("X", 3, "A2"), ("Y", 1, "B3")]

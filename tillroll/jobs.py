@@ -21,6 +21,7 @@ from tillroll.plans import (
     generate,
     margins,
     models,
+    offers,
     profitability,
     publish,
     quality,
@@ -523,3 +524,12 @@ def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     errors = spark.createDataFrame([(found.error_inr, found.last_year_error_inr)], "error_inr double, last_year_error_inr double")
     errors.write.json(f"{fresh_folder(spark, 'monthly_sales_forecast')}/quality")
     return found.forecast
+
+
+def next_product_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Five products for every win-back customer; how many customers took one is stored beside the offers."""
+    t = load_retail(spark, folder)
+    found = offers.next_product_offers(t.orders, t.products, _order_economics(t.orders, t.customers, t.products))
+    rates = spark.createDataFrame([(found.hit_rate, found.best_seller_hit_rate)], "hit_rate double, best_seller_hit_rate double")
+    rates.write.json(f"{fresh_folder(spark, 'next_product_offers')}/quality")
+    return found.offers.orderBy("customer_id", "offer_rank")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
@@ -18,6 +19,7 @@ AWKWARD = [
     ("C0002", None, " pune  ", "india", "West", None, "Paid, Search"),
     ("C0003", None, 'say "hi"', "Canada", " Ontario", "Student", None),
     ("C0003", None, 'say "hi"', "Canada", " Ontario", "Student", None),
+    ("C0004", dt.date(2025, 1, 2), "two\nlines", "Canada\t", "a\\b", "\r\n", "'x'"),
 ]
 
 
@@ -30,9 +32,11 @@ def test_csv_roundtrip_keeps_every_byte(spark, scratch_dir):
     back = csv_roundtrip(df, os.path.join(scratch_dir, "c"))
     assert back.schema == df.schema
     assert _multiset(back) == _multiset(df)
-    text = b"".join(open(f, "rb").read() for f in glob.glob(os.path.join(scratch_dir, "c", "*.csv")))
+    text = b"".join(open(f, "rb").read() for f in glob.glob(os.path.join(scratch_dir, "c", "part-*")))
     assert text.startswith(b"customer_id,signup_date,city")
-    assert b"\r\n" in text and b"\n" not in text.replace(b"\r\n", b"")
+    assert text.endswith(b"\r\n") and b"\n" not in text.replace(b"\r\n", b"").replace(b"two\nlines", b"")
+    assert b'C0002,," pune  ",india,West,,"Paid, Search"\r\n' in text
+    assert b'C0004,2025-01-02,"two\nlines","Canada\t",a\\b,"\r\n",\'x\'\r\n' in text
     assert b'"say ""hi"""' in text and b'"Paid, Search"' in text
 
 
@@ -47,11 +51,11 @@ def test_publish_marts_writes_six_folders_and_reruns_cleanly(spark, scratch_dir)
     first = {r["table"]: r["rows"] for r in publish_marts(t, scratch_dir).collect()}
     assert set(first) == {"customers", "products", "orders", "monthly_kpis", "segment_profitability", "churn_risk"}
     assert first["orders"] == t.orders.count() and first["customers"] == t.customers.count()
-    files = sorted(glob.glob(os.path.join(scratch_dir, "*", "*.csv")))
+    files = sorted(glob.glob(os.path.join(scratch_dir, "*", "part-*")))
     again = {r["table"]: r["rows"] for r in publish_marts(t, scratch_dir).collect()}
     assert again == first
-    assert len(sorted(glob.glob(os.path.join(scratch_dir, "*", "*.csv")))) == len(files)
-    head = open(glob.glob(os.path.join(scratch_dir, "monthly_kpis", "*.csv"))[0], "rb").read()
+    assert len(sorted(glob.glob(os.path.join(scratch_dir, "*", "part-*")))) == len(files)
+    head = open(glob.glob(os.path.join(scratch_dir, "monthly_kpis", "part-*"))[0], "rb").read()
     assert head.startswith(b"month,orders,revenue_inr,gross_profit_inr,gross_margin_pct,sla_breach_rate_pct\r\n")
 
 

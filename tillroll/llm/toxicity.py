@@ -267,6 +267,8 @@ def score_toxicity(text: Column, index: ExampleIndex, neighbours: int = 15) -> C
 
     @F.arrow_udf("struct<score:double,examples:array<bigint>,terms:array<string>>")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array([one(t.as_py()) for t in texts], kind)
+        # Evidence takes far more room as Python lists than in Arrow, so few rows are held that way at once.
+        parts = [pa.array([one(t.as_py()) for t in texts[at : at + 256]], kind) for at in range(0, len(texts), 256)]
+        return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
     return score(text)

@@ -6,10 +6,13 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import table_dir
+from tillroll.plans import publish
 from tillroll.plans.publish import csv_roundtrip, publish_marts, read_orders_by_month, store_orders_by_month
+from tillroll.plans.quality import MartMismatchError
 from tillroll.sources.schemas import CUSTOMERS
 from tillroll.sources.tables import load_retail
 
@@ -88,8 +91,6 @@ def test_views_answer_sql(spark):
 
 
 def test_publishing_stops_on_inconsistent_reports(spark, scratch_dir, monkeypatch):
-    import pytest
-
     from tillroll.plans import profitability, quality
     from tillroll.plans.publish import publish_dashboard_tables
 
@@ -104,6 +105,22 @@ def test_publishing_stops_on_inconsistent_reports(spark, scratch_dir, monkeypatc
     assert not os.path.exists(os.path.join(scratch_dir, "bad"))
 
 
+@pytest.mark.parametrize("damaged", ["monthly_kpis", "segment_profitability", "churn_risk"])
+def test_damaged_mart_files_stop_publishing(spark, scratch_dir, monkeypatch, damaged):
+    """Rows lost after a mart was computed, between writing and reading it, are noticed."""
+    written = publish.materialize
+
+    def lossy(df, name):
+        out = written(df, name)
+        return out.limit(1) if name == f"staged_{damaged}" else out
+
+    monkeypatch.setattr(publish, "materialize", lossy)
+    folder = os.path.join(scratch_dir, "marts")
+    with pytest.raises(MartMismatchError):
+        publish_marts(load_retail(spark, table_dir("odd")), folder)
+    assert not os.path.exists(folder)
+
+
 def test_base_tables_come_back_equal(spark, scratch_dir):
     t = load_retail(spark, table_dir("odd"))
     for name in ("orders", "customers", "products"):

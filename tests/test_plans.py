@@ -37,6 +37,26 @@ def test_scan_reads_only_needed_columns(spark):
     assert "payment_method" not in scan and "loaded_at" not in scan
 
 
+def _final_lines(plan: str):
+    """Lines of an executed plan without the initial plans that adaptive execution replaced."""
+    skipped = None
+    for line in plan.split("\n"):
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if skipped is not None and indent >= skipped:
+            continue
+        skipped = indent if "== Initial Plan ==" in line else None
+        if skipped is None:
+            yield line
+
+
+@pytest.mark.parametrize("name", ["product_actions", "deep_discount_review", "channel_quality"])
+def test_lines_are_read_once(spark, name):
+    report = getattr(jobs, name)(spark, table_dir("sf0.01"))
+    report.collect()
+    scans = [line for line in _final_lines(_plan(report)) if "FileScan" in line and "unit_price_inr" in line]
+    assert len(scans) == 1
+
+
 def test_slice_filters_reach_the_scan(spark):
     t = load_retail(spark, table_dir("sf0.001"))
     fact = order_economics(t.orders, t.customers, t.products)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import metrics as M
-from tillroll.operators.combine import null_safe_join, scalar_of, top_k
+from tillroll.operators.combine import scalar_of, top_k
 from tillroll.operators.enrich import product_lines
 from tillroll.operators.ranking import row_number_within
 
@@ -120,14 +120,6 @@ def segment_profitability(fact: DataFrame) -> DataFrame:
     )
 
 
-def repeat_buyer_counts(fact: DataFrame, min_orders: int = 2) -> DataFrame:
-    """One row: buyers and buyers with at least ``min_orders`` distinct orders."""
-    per_buyer = fact.groupBy("customer_id").agg(F.countDistinct("order_id").alias("_n"))
-    return per_buyer.agg(
-        F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("_n") >= min_orders).alias("repeat_buyers")
-    )
-
-
 def executive_kpis(fact: DataFrame) -> DataFrame:
     """One-row summary: orders, money columns, buyers, repeat-customer rate, SLA breach rate.
 
@@ -319,22 +311,24 @@ def product_ranking(fact: DataFrame) -> DataFrame:
 
 
 def product_actions(fact: DataFrame) -> DataFrame:
-    """Promote, reprice, bundle or deprioritize each product against company averages."""
+    """Promote, reprice, bundle or deprioritize each product against company averages.
+
+    The averages add up the product sums, so the lines are read once. Ratios are
+    compared crosswise, without division.
+    """
     products = product_money(fact)
-    total = fact.agg(
-        F.sum("revenue_inr").alias("rev"), F.sum("gross_profit_inr").alias("gp")
-    )
-    total_rev = scalar_of(total, F.col("rev").cast(M.MONEY))
-    total_gp = scalar_of(total, F.col("gp").cast(M.MONEY))
-    n_products = scalar_of(products, F.count(F.lit(1)))
-    # revenue >= total / n  <=>  revenue * n >= total (exact, no division)
-    high_revenue = F.col("revenue_inr") * n_products >= total_rev
-    # Unrounded margins; a product or company without revenue has no margin.
-    high_margin = F.when(
-        (F.col("revenue_inr") != 0) & (total_rev != 0),
-        (F.col("gross_profit_inr") / F.col("revenue_inr")) >= (total_gp / total_rev),
-    ).otherwise(F.lit(False))
-    high_margin = F.coalesce(high_margin, F.lit(False))
+    sums = [F.sum("revenue_inr").cast(M.MONEY).alias("revenue"), F.sum("gross_profit_inr").cast(M.MONEY).alias("profit")]
+    company = scalar_of(products, F.struct(*sums, F.count(F.lit(1)).alias("products")))
+    revenue, profit = F.col("revenue_inr"), F.col("gross_profit_inr")
+    high_revenue = revenue * company["products"] >= company["revenue"]
+
+    def signed(value, by):
+        return F.when(by < 0, -value).otherwise(value)
+
+    # a / b >= c / d, where neither b nor d is 0; a product or company without revenue has no margin.
+    own = signed(profit, revenue) * F.abs(company["revenue"])
+    overall = signed(company["profit"], company["revenue"]) * F.abs(revenue)
+    high_margin = F.coalesce((revenue != 0) & (company["revenue"] != 0) & (own >= overall), F.lit(False))
     action = (
         F.when(high_revenue & high_margin, "promote")
         .when(high_revenue, "reprice")
@@ -377,27 +371,34 @@ def profitable_growth(fact: DataFrame) -> DataFrame:
 
 
 def deep_discount_review(fact: DataFrame, above: int = 20) -> DataFrame:
-    """Per segment: money of discounts over ``above`` percent, and keep or reduce them."""
-    deep = (
-        fact.filter(F.col("discount_pct") > above)
-        .groupBy("segment")
-        .agg(
-            F.countDistinct("order_id").alias("orders"),
-            *M.money_aggs(),
-            M.sum_money("discount_given_inr").alias("discount_given_inr"),
-        )
-    )
-    per_buyer = fact.groupBy("segment", "customer_id").agg(F.countDistinct("order_id").alias("_n"))
-    seg_repeat = per_buyer.groupBy("segment").agg(
-        F.count(F.lit(1)).alias("_buyers"), F.count_if(F.col("_n") >= 2).alias("_repeat")
-    )
-    overall = repeat_buyer_counts(fact)
-    all_buyers = scalar_of(overall, F.col("buyers"))
-    all_repeat = scalar_of(overall, F.col("repeat_buyers"))
-    joined = null_safe_join(deep, seg_repeat, ["segment"])
+    """Per segment: money of discounts over ``above`` percent, and keep or reduce them.
+
+    Lines are read once and summed per buyer and order. Each sum then counts for
+    its buyer and, if it holds deep discounts, for its order, as an order id may
+    belong to several buyers. A customer has one segment, so the overall rate adds
+    up the segments.
+    """
+    deep = F.col("discount_pct") > above
+    money = ["revenue_inr", "gross_profit_inr", "discount_given_inr"]
+    per_order = fact.groupBy("segment", "customer_id", "order_id").agg(
+        F.coalesce(F.bool_or(deep), F.lit(False)).alias("deep"), *[F.sum(F.when(deep, F.col(c))).alias(c) for c in money]
+    )
+    buyer = F.struct(F.lit("buyer").alias("kind"), F.col("customer_id").alias("id"), *money)
+    order = F.struct(F.lit("order").alias("kind"), F.col("order_id").alias("id"), *[F.lit(None).cast("decimal(38,2)").alias(c) for c in money])
+    counted = per_order.select("segment", F.inline(F.when(F.col("deep"), F.array(buyer, order)).otherwise(F.array(buyer))))
+    per_id = counted.groupBy("segment", "kind", "id").agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in money])
+    is_buyer = F.col("kind") == "buyer"
+    per_segment = per_id.groupBy("segment").agg(
+        F.count_if(~is_buyer).alias("orders"),
+        F.count_if(is_buyer).alias("_buyers"),
+        F.count_if(is_buyer & (F.col("n") >= 2)).alias("_repeat"),
+        *[M.sum_money(c).alias(c) for c in money],
+    )
+    all_segments = Window.partitionBy(F.lit(1))
+    rated = per_segment.withColumn("_all_buyers", F.sum("_buyers").over(all_segments)).withColumn("_all_repeat", F.sum("_repeat").over(all_segments))
     # repeat/buyers > R/B  <=>  repeat * B > R * buyers (all counts positive)
-    keep = F.col("_repeat") * all_buyers > all_repeat * F.col("_buyers")
-    return joined.select(
+    keep = F.col("_repeat") * F.col("_all_buyers") > F.col("_all_repeat") * F.col("_buyers")
+    return rated.where(F.col("orders") > 0).select(
         "segment",
         "orders",
         "revenue_inr",
@@ -405,7 +406,7 @@ def deep_discount_review(fact: DataFrame, above: int = 20) -> DataFrame:
         M.margin_pct(),
         "discount_given_inr",
         M.pct("_repeat", "_buyers").alias("segment_repeat_rate_pct"),
-        M.pct(all_repeat, all_buyers).alias("overall_repeat_rate_pct"),
+        M.pct("_all_repeat", "_all_buyers").alias("overall_repeat_rate_pct"),
         F.when(keep, "keep").otherwise("reduce").alias("action"),
     ).orderBy("segment")
 

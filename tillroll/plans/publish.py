@@ -15,7 +15,7 @@ from tillroll.sources.csv_io import read_csv, write_csv
 from tillroll.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from tillroll.sources.tables import RetailTables
 from tillroll.plans import delivery, profitability, quality, retention
-from tillroll.plans.quality import require_consistent
+from tillroll.plans.quality import check_dashboard, check_marts, require_consistent
 from tillroll.storage import materialize, run_concurrently
 
 
@@ -44,31 +44,38 @@ def csv_roundtrip(df: DataFrame, path: str) -> DataFrame:
 def publish_marts(tables: RetailTables, folder: str, days: int = 90, workers: int = 3, reconcile: bool = True) -> DataFrame:
     """Write the three base tables and the monthly, segment and churn marts as CSV folders.
 
-    Each folder's earlier contents are replaced. Returns the number of data
-    lines written per folder, counted from the written files. Independent
-    writes run as concurrent jobs. The reports are cross-checked first and
-    nothing is published if a check fails, unless ``reconcile`` is off.
+    The marts are written to a fresh shared folder first and those files are
+    checked against each other; if a check fails, nothing is published. What is
+    published is copied from the checked files, so no mart is computed twice.
+    ``reconcile=False`` skips the checks. Each folder's earlier contents are
+    replaced, and independent writes run as concurrent jobs. Returns the number
+    of data lines per folder, counted from the published files.
     """
     spark = tables.orders.sparkSession
     fact = materialize(order_economics(tables.orders, tables.customers, tables.products), "marts_fact")
+    reports = {
+        "monthly_kpis": profitability.monthly_kpis(fact).coalesce(1),
+        "segment_profitability": profitability.segment_profitability(fact).coalesce(1),
+        "churn_risk": retention.churn_risk(tables.orders, tables.customers, days),
+    }
+    marts = _stage({name: lambda report=report: report for name, report in reports.items()}, workers)
     if reconcile:
-        require_consistent(tables, fact)
-    outputs = [
-        ("customers", tables.customers, CUSTOMERS, None),
-        ("products", tables.products, PRODUCTS, None),
-        ("orders", tables.orders, ORDERS, None),
-        ("monthly_kpis", profitability.monthly_kpis(fact), None, 1),
-        ("segment_profitability", profitability.segment_profitability(fact), None, 1),
-        ("churn_risk", retention.churn_risk(tables.orders, tables.customers, days), None, None),
-    ]
-    def publish(item):
-        name, df, schema, files = item
+        require_consistent(check_marts(marts, fact))
+
+    def publish(name: str, table: DataFrame, schema: StructType) -> tuple[str, DataFrame]:
         path = f"{folder.rstrip('/')}/{name}"
-        write_csv(df, path, files)
-        return name, read_csv(spark, path, schema or df.schema)
+        write_csv(table, path)
+        return name, read_csv(spark, path, schema)
+
+    outputs = [("customers", tables.customers, CUSTOMERS), ("products", tables.products, PRODUCTS), ("orders", tables.orders, ORDERS)]
+    outputs += [(name, mart, mart.schema) for name, mart in marts.items()]
+    return _row_counts(spark, run_concurrently([lambda item=item: publish(*item) for item in outputs], workers))
+
 
-    written = run_concurrently([lambda item=item: publish(item) for item in outputs], workers)
-    return _row_counts(spark, written)
+def _stage(reports: dict[str, Callable[[], DataFrame]], workers: int) -> dict[str, DataFrame]:
+    """Build each report, write it to a fresh shared folder and return what the written files hold."""
+    staged = run_concurrently([lambda n=n, b=b: materialize(b(), f"staged_{n}") for n, b in reports.items()], workers)
+    return dict(zip(reports, staged, strict=True))
 
 
 def dashboard_tables(tables: RetailTables, fact: DataFrame | None = None) -> dict[str, Callable[[], DataFrame]]:
@@ -115,25 +122,24 @@ def publish_dashboard_tables(
     """Write each dashboard table to ``folder/<name>`` as Parquet, replacing earlier contents.
 
     The star join runs once: the enriched fact is written to the shared
-    folder and every table scans only its columns from there. Tables are
-    written by concurrent jobs. Returns one row per table with the number of
-    rows written, read back from the written files. The reports are
-    cross-checked first and nothing is published if a check fails, unless
-    ``reconcile`` is off.
+    folder and every table scans only its columns from there. Each table is
+    written to a fresh shared folder first; those files are checked against each
+    other, and if a check fails, nothing is published. ``reconcile=False`` skips
+    the checks. Returns one row per table with the number of rows written, read
+    back from the published files.
     """
     spark = tables.orders.sparkSession
     fact = materialize(order_economics(tables.orders, tables.customers, tables.products), "dashboard_fact")
+    staged = _stage(dashboard_tables(tables, fact), workers)
     if reconcile:
-        require_consistent(tables, fact)
+        require_consistent(check_dashboard(staged))
 
-    def publish(name, build):
+    def publish(name: str, table: DataFrame) -> tuple[str, DataFrame]:
         path = f"{folder.rstrip('/')}/{name}"
-        build().write.mode("overwrite").parquet(path)
-        return name, spark.read.parquet(path)
+        table.write.mode("overwrite").parquet(path)
+        return name, spark.read.schema(table.schema).parquet(path)
 
-    reports = dashboard_tables(tables, fact)
-    written = run_concurrently([lambda n=n, b=b: publish(n, b) for n, b in reports.items()], workers)
-    return _row_counts(spark, written)
+    return _row_counts(spark, run_concurrently([lambda n=n, t=t: publish(n, t) for n, t in staged.items()], workers))
 
 
 def store_orders_by_month(orders: DataFrame, folder: str) -> DataFrame:

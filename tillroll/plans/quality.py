@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tillroll.operators.combine import scalar_of
 from tillroll.operators.enrich import unique_customers, unknown_key_lines
 from tillroll.sources.schemas import CUSTOMER_COLUMNS, FEED_FIELDS, ORDER_COLUMNS
 
@@ -318,65 +319,86 @@ class MartMismatchError(RuntimeError):
     """Raised when published reports disagree with each other."""
 
 
-def mart_reconciliation(tables, fact: DataFrame | None = None) -> DataFrame:
-    """Five consistency checks between reports; ``passed`` is true when a check holds.
+def _totals(report: DataFrame) -> Column:
+    """Revenue and gross profit summed over a report, as one comparable value; NULL sums equal each other."""
+    return scalar_of(report, F.struct(F.sum("revenue_inr").alias("revenue"), F.sum("gross_profit_inr").alias("profit")))
 
-    ``fact`` is the enriched order fact, if it is already written.
-    """
-    from tillroll.operators.combine import scalar_of
+
+def _sum_of(report: DataFrame, column: str) -> Column:
+    return scalar_of(report, F.coalesce(F.sum(column), F.lit(0)))
+
+
+def _rows(report: DataFrame) -> Column:
+    return scalar_of(report, F.count(F.lit(1)))
+
+
+def _cohorts_start_full(cohorts: DataFrame) -> Column:
+    """Every cohort keeps all its buyers in its first month."""
+    starts = cohorts.where(F.col("month_offset") == 0)
+    return scalar_of(starts, F.count_if(F.col("retention_pct") != 100)) == 0
+
+
+def _check_rows(spark: SparkSession, checks: dict[str, Column]) -> DataFrame:
+    """One row per check: its name and whether its condition holds (NULL does not)."""
+    rows = [F.struct(F.lit(name).alias("check"), F.coalesce(held, F.lit(False)).alias("passed")) for name, held in checks.items()]
+    return spark.range(1).select(F.inline(F.array(*rows)))
+
+
+def mart_reconciliation(tables) -> DataFrame:
+    """Five consistency checks between reports; ``passed`` is true when a check holds."""
     from tillroll.operators.enrich import order_economics
     from tillroll.plans import profitability as P
     from tillroll.plans import retention as R
 
     o, c, p = tables.orders, tables.customers, tables.products
-    spark = o.sparkSession
-    fact = fact if fact is not None else order_economics(o, c, p)
-
-    def totals(df):
-        return (scalar_of(df, F.sum("revenue_inr")), scalar_of(df, F.sum("gross_profit_inr")))
-
-    def same(a, b):
-        return a[0].eqNullSafe(b[0]) & a[1].eqNullSafe(b[1])
-
-    trend = totals(P.monthly_kpi_trend(o, p))
-    bands = totals(P.discount_band_profitability(o, p))
-    weak = totals(P.weak_margin_products(o, p, min_revenue=None))
-    region = totals(P.region_profitability(fact))
-    monthly = P.monthly_kpis(fact)
-    segment = P.segment_profitability(fact)
-    m_tot, s_tot = totals(monthly), totals(segment)
-    lines_equal = scalar_of(monthly, F.sum("orders")).eqNullSafe(scalar_of(segment, F.sum("orders")))
-    high = (
-        R.churn_risk(o, c)
-        .filter(F.col("churn_risk") == "High")
-        .select("customer_id", "last_order_date", "inactive_days")
-    )
+    fact = order_economics(o, c, p)
+    trend = _totals(P.monthly_kpi_trend(o, p))
+    monthly, segment = P.monthly_kpis(fact), P.segment_profitability(fact)
+    high = R.churn_risk(o, c).where(F.col("churn_risk") == "High").select("customer_id", "last_order_date", "inactive_days")
     listed = R.churn_risk_customers(o, c).select("customer_id", "last_order_date", "inactive_days")
-    churn_equal = (scalar_of(high.exceptAll(listed), F.count(F.lit(1))) == 0) & (
-        scalar_of(listed.exceptAll(high), F.count(F.lit(1))) == 0
-    )
-    cohorts = R.cohort_retention(fact).filter(F.col("month_offset") == 0)
-    cohort_ok = scalar_of(cohorts, F.count_if(F.col("retention_pct") != F.lit(100).cast("decimal(18,2)"))) == 0
-    checks = [
-        ("revenue_product_join", same(trend, bands) & same(trend, weak)),
-        ("revenue_star_join", same(region, m_tot) & same(region, s_tot)),
-        ("lines_star_join", lines_equal),
-        ("churn_subset", churn_equal),
-        ("cohort_start", cohort_ok),
-    ]
-    one = spark.range(1)
-    frames = [
-        one.select(F.lit(name).alias("check"), F.coalesce(cond, F.lit(False)).alias("passed")) for name, cond in checks
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    checks = {
+        "revenue_product_join": trend.eqNullSafe(_totals(P.discount_band_profitability(o, p)))
+        & trend.eqNullSafe(_totals(P.weak_margin_products(o, p, min_revenue=None))),
+        "revenue_star_join": _totals(monthly).eqNullSafe(_totals(segment))
+        & _totals(monthly).eqNullSafe(_totals(P.region_profitability(fact))),
+        "lines_star_join": _sum_of(monthly, "orders") == _sum_of(segment, "orders"),
+        "churn_subset": (_rows(high.exceptAll(listed)) == 0) & (_rows(listed.exceptAll(high)) == 0),
+        "cohort_start": _cohorts_start_full(R.cohort_retention(fact)),
+    }
+    return _check_rows(o.sparkSession, checks)
+
+
+def check_marts(marts: dict[str, DataFrame], fact: DataFrame) -> DataFrame:
+    """Checks of written marts, by name, against each other and the buyers of the written ``fact``."""
+    monthly, segment, churn = marts["monthly_kpis"], marts["segment_profitability"], marts["churn_risk"]
+    unlabelled = fact.select("customer_id").distinct().join(churn, "customer_id", "left_anti")
+    checks = {
+        "revenue": _totals(monthly).eqNullSafe(_totals(segment)),
+        "lines": _sum_of(monthly, "orders") == _sum_of(segment, "orders"),
+        "buyers_labelled": _rows(unlabelled) == 0,
+    }
+    return _check_rows(fact.sparkSession, checks)
+
+
+def check_dashboard(reports: dict[str, DataFrame]) -> DataFrame:
+    """Checks of written dashboard tables, by name, against each other."""
+    whole = _totals(reports["executive_kpis"])
+    places, products = reports["geo_drilldown"], reports["category_product_matrix"]
+    checks = {
+        "revenue_product_join": _totals(reports["monthly_kpi_trend"]).eqNullSafe(_totals(reports["discount_band_profitability"])),
+        "revenue_by_place": whole.eqNullSafe(_totals(reports["region_profitability"]))
+        & whole.eqNullSafe(_totals(places.where(F.col("level") == "city"))),
+        "revenue_by_product": whole.eqNullSafe(_totals(products.where(F.col("level") == "product")))
+        & whole.eqNullSafe(_totals(reports["product_actions"])),
+        "churn_subset": _rows(reports["churn_risk_customers"]) == _sum_of(reports["churn_by_segment"], "high_risk_customers"),
+        "cohort_start": _cohorts_start_full(reports["cohort_retention"]),
+    }
+    return _check_rows(places.sparkSession, checks)
 
 
-def require_consistent(tables, fact: DataFrame | None = None) -> None:
-    """Raise :class:`MartMismatchError` unless every reconciliation check passes."""
-    failed = [r["check"] for r in mart_reconciliation(tables, fact).collect() if not r["passed"]]
+def require_consistent(checks: DataFrame) -> None:
+    """Raise :class:`MartMismatchError` unless every check has passed."""
+    failed = [r["check"] for r in checks.collect() if not r["passed"]]
     if failed:
         raise MartMismatchError(f"inconsistent reports: {', '.join(failed)}")
 

@@ -17,7 +17,6 @@ from tillroll.operators.combine import null_safe_join, scalar_of
 from tillroll.operators.enrich import unique_customers
 from tillroll.operators.first_order import flag_first_order_lines
 from tillroll.operators.ranking import count_below, count_below_few_values, row_number_within
-from tillroll.plans.profitability import repeat_buyer_counts
 
 
 def latest_order_date(orders: DataFrame) -> Column:
@@ -218,35 +217,30 @@ def cohort_profit(fact: DataFrame) -> DataFrame:
     )
 
 
-def _buyer_repeat(fact: DataFrame, key: str) -> DataFrame:
-    per_buyer = fact.groupBy(key, "customer_id").agg(F.countDistinct("order_id").alias("_n"))
-    return per_buyer.groupBy(key).agg(
-        F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("_n") >= 2).alias("_repeat")
-    )
-
-
 def channel_quality(fact: DataFrame) -> DataFrame:
-    """Repeat rate and margin per acquisition channel, with a growth ``focus`` flag."""
-    repeat = _buyer_repeat(fact, "acquisition_channel")
-    money = fact.groupBy("acquisition_channel").agg(*M.money_aggs())
-    overall = repeat_buyer_counts(fact)
-    all_buyers = scalar_of(overall, F.col("buyers"))
-    all_repeat = scalar_of(overall, F.col("repeat_buyers"))
-    at_least_overall = F.col("_repeat") * all_buyers >= all_repeat * F.col("buyers")
-    focus = F.coalesce(at_least_overall & (F.col("gross_profit_inr") > 0), F.lit(False))
-    return (
-        null_safe_join(repeat, money, ["acquisition_channel"])
-        .select(
-            "acquisition_channel",
-            "buyers",
-            M.pct("_repeat", "buyers").alias("repeat_rate_pct"),
-            "revenue_inr",
-            "gross_profit_inr",
-            M.margin_pct(),
-            focus.alias("focus"),
-        )
-        .orderBy("acquisition_channel")
-    )
+    """Repeat rate and margin per acquisition channel, with a growth ``focus`` flag.
+
+    Lines are read once and summed per order, then per buyer. A customer has one
+    channel, so the overall rate adds up the channels, of which there are few.
+    """
+    buyer = ["acquisition_channel", "customer_id"]
+    money = ["revenue_inr", "gross_profit_inr"]
+    per_order = fact.groupBy(*buyer, "order_id").agg(*[F.sum(c).alias(c) for c in money])
+    per_buyer = per_order.groupBy(*buyer).agg(F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(c) for c in money])
+    per_channel = per_buyer.groupBy("acquisition_channel").agg(
+        F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("_n") >= 2).alias("_repeat"), *M.money_aggs()
+    )
+    all_channels = Window.partitionBy(F.lit(1))
+    at_least_overall = F.col("_repeat") * F.sum("buyers").over(all_channels) >= F.sum("_repeat").over(all_channels) * F.col("buyers")
+    return per_channel.select(
+        "acquisition_channel",
+        "buyers",
+        M.pct("_repeat", "buyers").alias("repeat_rate_pct"),
+        "revenue_inr",
+        "gross_profit_inr",
+        M.margin_pct(),
+        F.coalesce(at_least_overall & (F.col("gross_profit_inr") > 0), F.lit(False)).alias("focus"),
+    ).orderBy("acquisition_channel")
 
 
 def winback_list(orders: DataFrame, customers: DataFrame, fact: DataFrame, days: int = 90) -> DataFrame:

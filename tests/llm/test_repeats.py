@@ -62,6 +62,24 @@ def test_repeated_bytes(spark, size, anchor):
     assert {r["doc_id"]: bytes(r["kept"]) for r in kept} == {doc: bytes(left) for doc, left in expected.items()}
 
 
+@pytest.mark.parametrize("most", [2, 20])
+def test_crowded_anchors_are_split(spark, monkeypatch, most):
+    """One line of 60 bytes in many surroundings, some of which agree for a few bytes more (made-up text)."""
+    monkeypatch.setattr(repeated_bytes, "SORTED_SEGMENTS", most)
+    rng = random.Random(5)
+    line = "".join(rng.choice("abcdefghij ") for _ in range(60))
+    sides = ["".join(rng.choice("klmno") for _ in range(50)) for _ in range(6)]
+    rows = []
+    for n in range(80):
+        left, right = rng.choice(sides)[-rng.randint(0, 50) :], rng.choice(sides)[: rng.randint(0, 50)]
+        rows.append((n, f"{rng.random()}{left}{line}{right}{rng.random()}", None, ""))
+    docs = documents(spark, rows)
+    joined = repeated_passages.with_spans(docs, repeated_bytes.repeated_spans(docs, 100, 50))
+    kept = joined.select("doc_id", repeated_bytes.kept_bytes(F.col("text"), F.col("_spans")).alias("kept")).collect()
+    expected = kept_items(rows, lambda t: list(t.encode()), 100)
+    assert {r["doc_id"]: bytes(r["kept"]) for r in kept} == {doc: bytes(left) for doc, left in expected.items()}
+
+
 def test_rows_that_repeat_an_id_and_empty_tables(spark):
     text = " ".join(f"w{k}" for k in range(40))
     docs = documents(spark, [(7, text, None, ""), (7, text, None, ""), (None, "short", None, "")])

@@ -36,7 +36,7 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is toxic, learned from the labels of four fifths of the documents."""
-    docs = read_table(spark, folder, "documents").withColumn("held_out", fold("doc_id", 5) == 0)
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", (fold("doc_id", 5) == 0).alias("held_out"))
     labels = read_table(spark, folder, "labels").where(fold("doc_id", 5) != 0).select("doc_id", "toxic")
     index = toxicity.fit_examples(toxicity.labelled_texts(docs, labels))
     found = docs.select("doc_id", "held_out", toxicity.score_toxicity(F.col("text"), index).alias("found"))

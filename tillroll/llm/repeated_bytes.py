@@ -9,6 +9,10 @@ Equal segments settle each other by hash. Where an anchor has segments that
 differ, the first of each is cut from its text, the anchor shrinks to a single
 character, and a suffix array over the segments puts equal strings side by
 side. Only these segments are sorted, never whole documents.
+
+An anchor that occurs in very many surroundings is made longer by the bytes
+beside it, which splits its segments while equal strings stay together. This is
+repeated until no anchor has more segments than one suffix array should hold.
 """
 
 from __future__ import annotations
@@ -29,7 +33,7 @@ from tillroll.storage import materialize
 
 #: Bytes of text per block, bytes hashed at once, and bytes of text per bucket of segments.
 BLOCK_BYTES, PIECE_BYTES, BUCKET_BYTES = 4 << 20, 1 << 18, 24 << 20
-#: Segments per suffix array.
+#: Segments per suffix array; anchors with more are made longer.
 SORTED_SEGMENTS = 2_000
 _STEP = 0x9E3779B97F4A7C15
 _PLACE = np.uint64((1 << 20) - 1)
@@ -197,6 +201,61 @@ def _repeats(table: pa.Table, size: int, anchor: int) -> pa.Table:
     return pa.table([pa.array([o[k] for o in out], pa.int64()) for k in range(2)], names=["_id", "place"])
 
 
+def _around_longer_anchors(cut: DataFrame, size: int, anchor: int) -> DataFrame:
+    """Segments around anchors of ``anchor`` bytes, split into segments around anchors longer by half of the rest.
+
+    A string with that many bytes before its anchor takes them in, any other
+    string takes in the bytes after it. Equal strings thus get equal anchors.
+    """
+    more = (size - anchor + 1) // 2
+    lead, before, after = F.octet_length("before"), F.col("before"), F.col("after")
+    turn = F.greatest(lead - more + 1, F.lit(0))
+    count = F.least("count", turn)
+
+    def segment(place: Column, count: Column, side: str, taken: Column, before: Column, after: Column) -> Column:
+        values = {"place": place, "count": count.cast("int"), "anchor": F.xxhash64("anchor", F.lit(side), taken), "before": before, "after": after}
+        return F.struct("_id", *[value.alias(name) for name, value in values.items()])
+
+    left = segment(
+        F.col("place"), count, "before", F.substring(before, lead - more + 1, F.lit(more)),
+        F.substring(before, F.lit(1), lead - more), F.substring(after, F.lit(1), count - 1 + size - anchor - lead),
+    )
+    right = segment(
+        F.col("place") + turn, F.col("count") - turn, "after", F.substring(after, 1, more),
+        F.substring(before, turn + 1, lead), F.substring(after, F.lit(more + 1), F.octet_length("after")),
+    )
+    split = cut.select(F.explode(F.array(left, right)).alias("s")).select("s.*").where("count > 0")
+    return split.withColumn("content", F.xxhash64("anchor", F.octet_length("before"), "before", "after"))
+
+
+def _sorted_repeats(cut: DataFrame, segments: int, size: int, anchor: int) -> DataFrame:
+    """Strings of ``cut`` that also start earlier, found by suffix arrays over about :data:`SORTED_SEGMENTS` segments each."""
+    groups = 1 + segments // SORTED_SEGMENTS
+    grouped = cut.select("_id", "place", "count", "anchor", "before", "after", F.pmod("anchor", F.lit(groups)).alias("group")).groupBy("group")
+    return grouped.applyInArrow(lambda t: _repeats(t, size, anchor), "_id bigint, place bigint").withColumn("count", F.lit(1))
+
+
+def _crowded_repeats(cut: DataFrame, size: int, anchor: int) -> list[DataFrame]:
+    """Runs of repeated strings in the segments of crowded anchors."""
+    runs, crowded = [], True
+    while crowded:
+        pieces = _around_longer_anchors(cut, size, anchor)
+        anchor += (size - anchor + 1) // 2
+        # Written tables on both sides let adaptive execution split the rows of a frequent segment or anchor.
+        first = materialize(pieces.groupBy("content").agg(F.min(F.struct("_id", "place")).alias("first")), "first_segments")
+        pieces = materialize(pieces.join(first, "content").withColumn("later", F.struct("_id", "place") > F.col("first")).drop("first", "content"), "split_segments")
+        runs.append(pieces.where("later").select("_id", "place", "count"))
+        if anchor == size:
+            break
+        sizes = materialize(pieces.where("not later").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "anchor_sizes")
+        several = pieces.where("not later").join(sizes, "anchor")
+        few = F.col("n") <= SORTED_SEGMENTS
+        kept, crowded = sizes.agg(F.coalesce(F.sum(F.when(few, F.col("n"))), F.lit(0)), F.coalesce(F.bool_or(~few), F.lit(False))).first()
+        runs.append(_sorted_repeats(several.where(few), kept, size, anchor))
+        cut = several.where(~few)
+    return runs
+
+
 def repeated_spans(docs: DataFrame, size: int = 100, anchor: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` (bigint) and ``spans`` of every document with bytes in a repeated string of ``size`` bytes.
 
@@ -239,16 +298,25 @@ def repeated_spans(docs: DataFrame, size: int = 100, anchor: int = 50, id_col: s
         return _settle(table)
 
     found = materialize(docs.mapInArrow(blocks, "bucket bigint, rows binary").groupBy("bucket").applyInArrow(settle, _FOUND), "byte_segments")
-    wanted = found.where("sorted").groupBy("_id").agg(F.collect_list(F.struct("place", "count", "lead", "anchor")).alias("wanted"))
-    groups = 1 + found.where("sorted").count() // SORTED_SEGMENTS
+    differing = found.where("sorted")
+    sizes = materialize(differing.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > SORTED_SEGMENTS), "crowded_anchors")
+    segments, crowded = differing.count(), not sizes.isEmpty()
+    if crowded:
+        differing = differing.join(sizes, "anchor", "left")
+    many = F.col("n").isNotNull() if crowded else F.lit(False)
+    wanted = differing.groupBy("_id").agg(F.collect_list(F.struct("place", "count", "lead", "anchor", many.alias("crowded"))).alias("wanted"))
     data = F.col("text").cast("binary")
     cut = docs.join(wanted, "_id").dropDuplicates(["_id"]).select("_id", data.alias("data"), F.explode("wanted").alias("w")).select(
-        "_id", "w.place", "w.count", "w.anchor", F.pmod("w.anchor", F.lit(groups)).alias("group"),
+        "_id", "w.place", "w.count", "w.anchor", "w.crowded",
         F.substring(F.col("data"), F.col("w.place").cast("int") + 1, F.col("w.lead")).alias("before"),
         F.substring(F.col("data"), (F.col("w.place") + F.col("w.lead") + anchor + 1).cast("int"), F.col("w.count") - 1 + size - anchor - F.col("w.lead")).alias("after"),
     )
-    repeats = cut.groupBy("group").applyInArrow(lambda t: _repeats(t, size, anchor), "_id bigint, place bigint")
-    runs = found.where("not sorted").select("_id", "place", "count").unionByName(repeats.withColumn("count", F.lit(1)))
+    runs = found.where("not sorted").select("_id", "place", "count")
+    if crowded:
+        cut = materialize(cut, "cut_segments")
+        for more in _crowded_repeats(cut.where("crowded"), size, anchor):
+            runs = runs.unionByName(more)
+    runs = runs.unionByName(_sorted_repeats(cut.where("not crowded"), segments, size, anchor))
 
     def join_runs(table: pa.Table) -> pa.Table:
         spans = _spans(table["place"].to_numpy(), table["count"].to_numpy(), size)

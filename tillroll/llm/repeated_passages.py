@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillroll.llm.texts import text_slices, words
+from tillroll.llm.texts import free_name, text_slices, words
 
 #: Bytes of text per block, and per bucket of windows.
 BLOCK_BYTES, BUCKET_BYTES = 4 << 20, 12 << 20
@@ -152,10 +152,11 @@ def repeated_spans(docs: DataFrame, size: int = 20, id_col: str = "doc_id", text
     return merged.select(F.when(F.col("_id") != least, F.col("_id")).alias(id_col), "spans")
 
 
-def with_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` with their ``_spans``, NULL where there are none."""
-    named = spans.select(F.col(id_col).alias("_spans_id"), F.col("spans").alias("_spans"))
-    return docs.join(named, docs[id_col].eqNullSafe(named["_spans_id"]), "left").drop("_spans_id")
+def with_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", name: str = "_spans") -> DataFrame:
+    """``docs`` with their spans in a new column ``name``, NULL where there are none."""
+    key = free_name([*docs.columns, name], "_spans_id")
+    named = spans.select(F.col(id_col).alias(key), F.col("spans").alias(name))
+    return docs.join(named, docs[id_col].eqNullSafe(named[key]), "left").drop(key)
 
 
 def _keep(count: int, spans: list[int]) -> np.ndarray:

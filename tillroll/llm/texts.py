@@ -16,6 +16,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def free_name(taken: list[str], name: str) -> str:
+    """``name``, with underscores in front until no column in ``taken`` has it."""
+    while name.lower() in {c.lower() for c in taken}:
+        name = f"_{name}"
+    return name
+
+
 def fold(id_col: str, folds: int) -> Column:
     """A row's fold, 0 to ``folds`` - 1: the crc32 of its id as text, modulo ``folds``."""
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")) % folds

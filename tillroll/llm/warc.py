@@ -42,7 +42,7 @@ def _record(kind: Column | str, record_id: Column, headers: list[Column], block:
     kind = F.lit(kind) if isinstance(kind, str) else kind
     head = F.concat_ws(
         "\r\n", F.lit("WARC/1.1"), F.concat(F.lit("WARC-Type: "), kind), F.concat(F.lit("WARC-Record-ID: "), record_id),
-        F.concat(F.lit("WARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")), *headers,
+        F.concat(F.lit("WARC-Date: "), F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")), *headers,
         F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string")),
     )
     return F.concat(head, F.lit("\r\n\r\n"), block, F.lit("\r\n"))
@@ -57,6 +57,7 @@ def write_captures(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     that repeat an id and payload are stored alike. The files follow the
     session's file system, so any executor can write and read them.
     """
+    pages = pages.select(id_col, url_col, payload_col)
     payload = F.coalesce(F.col(payload_col), F.lit(""))
     known = pages.select(F.col(id_col).alias("_id"), F.octet_length(payload).alias("size"), sha1_base32(payload).alias("digest"))
     mean, largest = known.agg(F.avg("size"), F.max("size")).first()

@@ -7,20 +7,19 @@ the folder of the source tables. All but the last return the columns of
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import byte_bpe, decontamination, near_duplicates, repeated_passages, toxicity
-from tillroll.llm.texts import fold, read_table
+from tillroll.llm.texts import fold, free_name, read_table
 from tillroll.storage import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents that are more likely toxic than not."""
+    """Leave out documents that are more likely toxic than not; NULL and empty texts stay unless most labels are toxic."""
     labels = read_table(spark, folder, "labels").where(fold("doc_id", 5) != 0).select("doc_id", "toxic")
     index = toxicity.fit_examples(toxicity.labelled_texts(docs.select("doc_id", "text"), labels))
-    score = toxicity.score_toxicity(F.col("text"), index)
-    return docs.withColumn("_found", score).where(F.col("_found.score") < 0.5).drop("_found")
+    return docs.where(toxicity.score_toxicity(F.col("text"), index)["score"] < 0.5)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,25 +27,23 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return near_duplicates.drop_near_duplicates(docs, shingle=3, max_bits=3)
 
 
-def _with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """``docs`` with a new text and its length, in the same columns."""
-    columns = [c for c in docs.columns if not c.startswith("_")]
-    changed = docs.withColumn("text", text)
-    return (changed.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in columns else changed).select(columns)
+def _cut_spans(docs: DataFrame, spans: DataFrame, **word) -> DataFrame:
+    """``docs`` with the words of ``spans`` cut from their texts, in the same columns; a text without spans does not change."""
+    name = free_name(docs.columns, "_spans")
+    joined = repeated_passages.with_spans(docs, spans, name=name)
+    cut = joined.withColumn("text", repeated_passages.remove_spans(F.col("text"), F.col(name), **word)).drop(name)
+    return cut.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cut
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 20 or more words that also start earlier in the corpus."""
-    joined = repeated_passages.with_spans(docs, repeated_passages.repeated_spans(docs, size=20))
-    return _with_text(joined, repeated_passages.remove_spans(F.col("text"), F.col("_spans")))
+    return _cut_spans(docs, repeated_passages.repeated_spans(docs, size=20))
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that share ten consecutive words with a benchmark item."""
     found = decontamination.benchmark_matches(docs, read_table(spark, folder, "benchmark"), size=10)
-    spans = found.where(F.size("spans") > 0).select("doc_id", "spans")
-    joined = repeated_passages.with_spans(docs, spans)
-    return _with_text(joined, repeated_passages.remove_spans(F.col("text"), F.col("_spans"), decontamination.WORD))
+    return _cut_spans(docs, found.where(F.size("spans") > 0).select("doc_id", "spans"), word=decontamination.WORD)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -243,12 +243,13 @@ def fit_examples(
     return index_vectors(hashes, idf, rank[example], term, weight, labels[order], counts[labels[order]], ids[order], (toxic + 1) / (toxic + other + 2))
 
 
-def score_toxicity(text: Column, index: ExampleIndex, neighbours: int = 15) -> Column:
+def score_toxicity(text: Column, index: ExampleIndex, neighbours: int = 15, evidence: bool = True) -> Column:
     """A struct ``score`` (0 to 1), ``examples`` (ids of the nearest, most alike first) and ``terms`` for a text column.
 
     ``terms`` are all that the text shares with the index, the heaviest first. A
     text that shares none, an empty or NULL one included, gets the share of toxic
-    examples.
+    examples. Without ``evidence``, which can be as long as the text, ``examples``
+    and ``terms`` are NULL.
     """
     shared = SparkSession.active().sparkContext.broadcast(index)
 
@@ -257,9 +258,11 @@ def score_toxicity(text: Column, index: ExampleIndex, neighbours: int = 15) -> C
         at, vector, names = index.vector(Counter(terms(text)))
         near, cosines = index.nearest(at, vector, neighbours) if len(at) else ((), ())
         if not len(near):
-            return {"score": index.prior, "examples": [], "terms": []}
+            return {"score": index.prior, "examples": [], "terms": []} if evidence else {"score": index.prior}
         votes = cosines**4 * index.counts[near]
         score = (float(votes @ index.labels[near]) + 0.1 * index.prior) / (float(votes.sum()) + 0.1)
+        if not evidence:
+            return {"score": score}
         heaviest = np.argsort(-vector, kind="stable").tolist()
         return {"score": score, "examples": index.ids[near].tolist(), "terms": [names[t].decode("utf-8", "replace") for t in heaviest]}
 

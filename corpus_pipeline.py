@@ -19,7 +19,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that are more likely toxic than not; NULL and empty texts stay unless most labels are toxic."""
     labels = read_table(spark, folder, "labels").where(fold("doc_id", 5) != 0).select("doc_id", "toxic")
     index = toxicity.fit_examples(toxicity.labelled_texts(docs.select("doc_id", "text"), labels))
-    return docs.where(toxicity.score_toxicity(F.col("text"), index)["score"] < 0.5)
+    return docs.where(toxicity.score_toxicity(F.col("text"), index, evidence=False)["score"] < 0.5)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

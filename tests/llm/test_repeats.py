@@ -65,7 +65,7 @@ def test_repeated_bytes(spark, size, anchor):
 @pytest.mark.parametrize("most", [2, 20])
 def test_crowded_anchors_are_split(spark, monkeypatch, most):
     """One line of 60 bytes in many surroundings, some of which agree for a few bytes more (made-up text)."""
-    monkeypatch.setattr(repeated_bytes, "SORTED_SEGMENTS", most)
+    monkeypatch.setattr(repeated_bytes, "CROWDED_SEGMENTS", most)
     rng = random.Random(5)
     line = "".join(rng.choice("abcdefghij ") for _ in range(60))
     sides = ["".join(rng.choice("klmno") for _ in range(50)) for _ in range(6)]

@@ -33,8 +33,10 @@ from tillroll.storage import materialize
 
 #: Bytes of text per block, bytes hashed at once, and bytes of text per bucket of segments.
 BLOCK_BYTES, PIECE_BYTES, BUCKET_BYTES = 4 << 20, 1 << 18, 24 << 20
-#: Segments per suffix array; anchors with more are made longer.
+#: Mean number of segments per suffix array.
 SORTED_SEGMENTS = 2_000
+#: Most segments of one anchor, whose suffix array then takes some seconds and about 0.3 GB; anchors with more are made longer.
+CROWDED_SEGMENTS = 8_000
 _STEP = 0x9E3779B97F4A7C15
 _PLACE = np.uint64((1 << 20) - 1)
 _CODES = np.random.default_rng(7).integers(1, 1 << 63, 256).astype(np.uint64)
@@ -249,7 +251,7 @@ def _crowded_repeats(cut: DataFrame, size: int, anchor: int) -> list[DataFrame]:
             break
         sizes = materialize(pieces.where("not later").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "anchor_sizes")
         several = pieces.where("not later").join(sizes, "anchor")
-        few = F.col("n") <= SORTED_SEGMENTS
+        few = F.col("n") <= CROWDED_SEGMENTS
         kept, crowded = sizes.agg(F.coalesce(F.sum(F.when(few, F.col("n"))), F.lit(0)), F.coalesce(F.bool_or(~few), F.lit(False))).first()
         runs.append(_sorted_repeats(several.where(few), kept, size, anchor))
         cut = several.where(~few)
@@ -299,7 +301,7 @@ def repeated_spans(docs: DataFrame, size: int = 100, anchor: int = 50, id_col: s
 
     found = materialize(docs.mapInArrow(blocks, "bucket bigint, rows binary").groupBy("bucket").applyInArrow(settle, _FOUND), "byte_segments")
     differing = found.where("sorted")
-    sizes = materialize(differing.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > SORTED_SEGMENTS), "crowded_anchors")
+    sizes = materialize(differing.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > CROWDED_SEGMENTS), "crowded_anchors")
     segments, crowded = differing.count(), not sizes.isEmpty()
     if crowded:
         differing = differing.join(sizes, "anchor", "left")

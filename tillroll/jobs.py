@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.enrich import ECONOMICS_COLUMNS, order_economics as _order_economics
 from tillroll.plans import (
     acquisition,
+    actions,
     approx,
     baskets,
+    cube,
     delivery,
     forecast,
     generate,
@@ -533,3 +535,17 @@ def next_product_offers(spark: SparkSession, folder: str) -> DataFrame:
     rates = spark.createDataFrame([(found.hit_rate, found.best_seller_hit_rate)], "hit_rate double, best_seller_hit_rate double")
     rates.write.json(f"{fresh_folder(spark, 'next_product_offers')}/quality")
     return found.offers.orderBy("customer_id", "offer_rank")
+
+
+def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline KPIs for every single filter value, answered from a store that needs no order lines."""
+    path = fresh_folder(spark, "dashboard_cube")
+    cube.write_cube(_fact(spark, folder), path)
+    return cube.read_cube(spark, path, by=cube.FIELDS)
+
+
+def action_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Discounts to reduce, channels to grow, products to review, buyers to win back and regions to deliver better."""
+    t = load_retail(spark, folder)
+    fact = materialize(_order_economics(t.orders, t.customers, t.products), "action_fact")
+    return materialize(actions.action_plan(t.orders, t.customers, t.products, fact), "action_plan")

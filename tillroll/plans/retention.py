@@ -17,6 +17,7 @@ from tillroll.operators.combine import null_safe_join, scalar_of
 from tillroll.operators.enrich import unique_customers
 from tillroll.operators.first_order import flag_first_order_lines
 from tillroll.operators.ranking import count_below, count_below_few_values, row_number_within
+from tillroll.storage import materialize
 
 
 def latest_order_date(orders: DataFrame) -> Column:
@@ -287,12 +288,19 @@ def cac_proxy(fact: DataFrame) -> DataFrame:
 
 
 def new_vs_returning_monthly(fact: DataFrame) -> DataFrame:
-    """Monthly buyers, orders, revenue and profit split into first-order and returning rows."""
-    flagged = flag_first_order_lines(fact).withColumn(
+    """Monthly buyers, orders, revenue and profit split into first-order and returning rows.
+
+    Lines are summed per order and month and written once, so finding first
+    orders does not read them again.
+    """
+    per_order = fact.groupBy("customer_id", "order_id", M.month_start().alias("month")).agg(
+        F.min("order_date").alias("order_date"), *M.money_aggs()
+    )
+    flagged = flag_first_order_lines(materialize(per_order, "orders_by_month_and_buyer")).withColumn(
         "buyer_type", F.when(F.col("is_first_order"), "new").otherwise("returning")
     )
     return (
-        flagged.groupBy(M.month_start().alias("month"), "buyer_type")
+        flagged.groupBy("month", "buyer_type")
         .agg(
             F.countDistinct("customer_id").alias("buyers"),
             F.countDistinct("order_id").alias("orders"),

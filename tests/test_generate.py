@@ -87,3 +87,10 @@ def test_generated_customers_follow_the_landed_ones(spark):
             assert abs(counts.get(value, 0) / n - p) <= 5 * math.sqrt(p * (1 - p) / n)
     orders = generate_orders(spark, people, t.products, 5000, seed=43)
     assert orders.join(people, "customer_id", "left_anti").count() == 0
+
+
+def test_customers_are_drawn_without_broadcasts(spark):
+    """The landed customers may be many millions, so no draw may send them to every task."""
+    customers = load_retail(spark, table_dir("sf0.001")).customers
+    plan = generate_customers(spark, customers, 50)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 4 and "Broadcast" not in plan

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.enrich import unique_customers
 from tillroll.operators.ranking import count_below
+from tillroll.storage import materialize
 
 # Quantity and discount weights (percent), and delivery slip weights.
 QUANTITY_WEIGHTS = [(1, 62), (2, 25), (3, 9), (4, 4)]
@@ -78,7 +79,7 @@ def generate_orders(
         weighted(uniform(seed, "slip", rid), SLIP_WEIGHTS).cast("int").alias("_slip"),
         pick(uniform(seed, "payment", rid), PAYMENT_METHODS).alias("payment_method"),
     )
-    c = cust.select(F.col("_ordinal").alias("_c"), "customer_id", "country")
+    c = cust.select(F.col("_ordinal").alias("_c"), "customer_id", "country").hint("merge")
     p = prod.select(F.col("_ordinal").alias("_p"), "product_id", "list_price_inr")
     joined = rows.join(c, "_c").join(p, "_p")
     net_price = F.round(F.col("list_price_inr") * (F.lit(100) - F.col("discount_pct")) / F.lit(100), 2).cast(
@@ -105,9 +106,11 @@ def generate_customers(spark: SparkSession, customers: DataFrame, n: int, seed:
 
     Place, segment, acquisition channel and signup date are each taken from a
     landed customer drawn for that field, so their frequencies carry over while
-    their combinations are new. NULLs carry over too.
+    their combinations are new. NULLs carry over too. The landed customers are
+    numbered once; every draw then meets them in shuffled partitions.
     """
-    people = _ordinals(customers, "customer_id").join(unique_customers(customers), "customer_id").drop("customer_id")
+    numbered = _ordinals(customers, "customer_id").join(unique_customers(customers), "customer_id").drop("customer_id")
+    people = materialize(numbered, "numbered_customers")
     count = people.agg(F.count(F.lit(1))).scalar()
     fields = {"place": ["city", "country", "region"], "segment": ["segment"], "channel": ["acquisition_channel"], "signup": ["signup_date"]}
     rows = spark.range(1, n + 1).select(
@@ -115,5 +118,5 @@ def generate_customers(spark: SparkSession, customers: DataFrame, n: int, seed:
         *[F.floor(uniform(seed, name, F.col("id")) * count).cast("bigint").alias(f"_{name}") for name in fields],
     )
     for name, columns in fields.items():
-        rows = rows.join(people.select(F.col("_ordinal").alias(f"_{name}"), *columns), f"_{name}")
+        rows = rows.join(people.select(F.col("_ordinal").alias(f"_{name}"), *columns).hint("merge"), f"_{name}")
     return rows.select("customer_id", "signup_date", "city", "country", "region", "segment", "acquisition_channel")

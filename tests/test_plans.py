@@ -88,6 +88,13 @@ def test_heavy_buyer_is_split_in_the_customer_join(spark):
             spark.conf.set(key, value) if value is not None else spark.conf.unset(key)
 
 
+def test_customers_are_not_broadcast(spark):
+    """Customers grow with the business, and their file size says little about their size in memory."""
+    t = load_retail(spark, table_dir("sf0.001"))
+    plan = _plan(customer_lines(t.orders, t.customers).select("order_id", "country"))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_negative_revenue_counts_by_its_margin(spark):
     """Margins of 130 % and 10 %: the first is high although its revenue is negative."""
     rows = [("P1", "a", "x", Decimal(-100), Decimal(-130)), ("P2", "a", "y", Decimal(1000), Decimal(100))]

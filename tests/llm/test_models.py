@@ -103,6 +103,14 @@ def test_word_probability_sums_over_all_cuts():
     assert 1 <= expected[:, 0].sum() <= len(text)
 
 
+def test_the_longest_piece_is_an_edge_too():
+    """A word that is one long piece of the vocabulary can be cut into just that piece."""
+    pieces = lattice_scores.read_pieces(lattice_scores.default_vocabulary_path())
+    text = " действительно".encode()
+    edges = pieces.edges(np.frombuffer(text, np.uint8).astype(np.uint64)[None])
+    assert len(text) > 20 and (0, len(text)) in edges
+
+
 def test_base_scores_and_counts(spark, monkeypatch):
     monkeypatch.setattr(lattice_scores, "FREQUENT_WORDS", 5)
     rows = odd_documents()

@@ -32,8 +32,6 @@ from tillroll.storage import materialize
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Words scored from a table that every task holds; all other words are joined.
 FREQUENT_WORDS = 100_000
-#: Longest piece of the vocabulary that the lattice uses, in bytes.
-LONGEST_PIECE = 12
 #: What is taken off every word's count for the smaller pieces.
 DISCOUNT = 0.75
 #: Most kinds of text told apart: the most frequent ones; all others count as one more.
@@ -55,10 +53,9 @@ class Pieces:
     def __init__(self, path: str) -> None:
         with open(path, "rb") as lines:
             found = [base64.b64decode(line.split()[0]) for line in lines]
-        found = [piece for piece in found if len(piece) <= LONGEST_PIECE]
-        self.size = len(found)
+        self.size, self.longest = len(found), max(map(len, found))
         hashes = np.zeros(self.size, np.uint64)
-        for place in range(LONGEST_PIECE):
+        for place in range(self.longest):
             longer = np.array([len(p) > place for p in found])
             byte = np.array([p[place] if len(p) > place else 0 for p in found], np.uint64)
             hashes = np.where(longer, (hashes + byte + np.uint64(1)) * _STEP, hashes)
@@ -71,7 +68,7 @@ class Pieces:
         """For each start and end in a matrix of equally long texts, the rows with a piece there and its id."""
         found, width = {}, text.shape[1]
         hashes = np.zeros(text.shape, np.uint64)
-        for size in range(1, min(LONGEST_PIECE, width) + 1):
+        for size in range(1, min(self.longest, width) + 1):
             hashes = (hashes[:, : width - size + 1] + text[:, size - 1 :] + np.uint64(1)) * _STEP
             starts, rows = np.nonzero(self.sieve[hashes >> np.uint64(42)].T)
             keys = hashes[rows, starts]
@@ -108,11 +105,9 @@ def _forward(edges: dict, rows: int, width: int, scores: np.ndarray) -> np.ndarr
     """Log probability of each prefix (place, row, kind), summed over its cuts."""
     sums = np.full((width + 1, rows, scores.shape[1]), -np.inf)
     sums[0] = 0.0
-    for end in range(1, width + 1):
-        for start in range(max(0, end - LONGEST_PIECE), end):
-            if (start, end) in edges:
-                at, ids = edges[start, end]
-                sums[end, at] = np.logaddexp(sums[end, at], sums[start, at] + scores[ids])
+    for start, end in sorted(edges, key=lambda edge: (edge[1], edge[0])):
+        at, ids = edges[start, end]
+        sums[end, at] = np.logaddexp(sums[end, at], sums[start, at] + scores[ids])
     return sums
 
 
@@ -132,16 +127,14 @@ def expected_pieces(words: list[bytes], weights: np.ndarray, pieces: Pieces, sco
         sums = _forward(edges, rows, width, scores)
         share = np.zeros_like(sums)
         share[width] = weights[places]
-        for end in range(width, 0, -1):
-            for start in range(max(0, end - LONGEST_PIECE), end):
-                if (start, end) in edges:
-                    at, ids = edges[start, end]
-                    part = share[end, at] * np.exp(sums[start, at] + scores[ids] - sums[end, at])
-                    share[start, at] += part
-                    for kind in range(out.shape[1]):
-                        out[:, kind] += np.bincount(ids, part[:, kind], len(out)) if len(ids) > 5000 else 0
-                    if len(ids) <= 5000:
-                        np.add.at(out, ids, part)
+        for start, end in sorted(edges, key=lambda edge: (-edge[1], edge[0])):
+            at, ids = edges[start, end]
+            part = share[end, at] * np.exp(sums[start, at] + scores[ids] - sums[end, at])
+            share[start, at] += part
+            for kind in range(out.shape[1]):
+                out[:, kind] += np.bincount(ids, part[:, kind], len(out)) if len(ids) > 5000 else 0
+            if len(ids) <= 5000:
+                np.add.at(out, ids, part)
     return out
 
 

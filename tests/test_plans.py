@@ -100,3 +100,17 @@ def test_negative_revenue_counts_by_its_margin(spark):
     rows = [("P1", "a", "x", Decimal(-100), Decimal(-130)), ("P2", "a", "y", Decimal(1000), Decimal(100))]
     fact = spark.createDataFrame(rows, "product_id string, category string, product_name string, revenue_inr decimal(24,2), gross_profit_inr decimal(24,2)")
     assert [r["action"] for r in product_actions(fact).collect()] == ["bundle", "promote"]
+
+
+def test_rollup_counts_orders_once_at_each_level(spark):
+    """One order with two products of a category and one of another; NULL is a group of its own."""
+    rows = [("O1", "a", "x"), ("O1", "a", "y"), ("O1", "b", "z"), ("O1", "a", "x"), ("O2", None, None), ("O2", "a", None)]
+    fact = spark.createDataFrame([(*r, Decimal(10), Decimal(1)) for r in rows], "order_id string, category string, product_name string, revenue_inr decimal(24,2), gross_profit_inr decimal(24,2)")
+    matrix = profitability.category_product_matrix(fact)
+    found = {(r["level"], r["category"], r["product_name"]): (r["orders"], int(r["revenue_inr"])) for r in matrix.collect()}
+    assert found == {
+        ("total", None, None): (2, 60), ("category", None, None): (1, 10), ("category", "a", None): (2, 40), ("category", "b", None): (1, 10),
+        ("product", None, None): (1, 10), ("product", "a", None): (1, 10), ("product", "a", "x"): (1, 20), ("product", "a", "y"): (1, 10), ("product", "b", "z"): (1, 10),
+    }
+    expands = [line for line in _plan(matrix).split("\n") if "Expand [" in line]
+    assert expands and not any("order_id" in line for line in expands), "sums are rolled up, not orders"

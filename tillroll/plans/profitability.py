@@ -236,19 +236,28 @@ def top_margin_leakages(fact: DataFrame, k: int = 5) -> DataFrame:
     ).orderBy("rank")
 
 
-def category_product_matrix(fact: DataFrame) -> DataFrame:
-    """Per product name, per category and in total; every level recomputed from lines.
+def rollup_orders(fact: DataFrame, *levels: str) -> DataFrame:
+    """Distinct orders and money columns per group of ``levels``, at each higher level and in total; ``_gid`` tells the level.
 
-    Lines are summed per (product name, order) before the rollup, so the
-    rollup's row expansion works on orders rather than lines; each level still
-    counts distinct orders over the rows it covers.
+    The lines of an order meet once. There the first line within each level is
+    marked, so marks add up to distinct orders, and only the sums of the lowest
+    groups are rolled up, not the lines.
     """
-    per_order = fact.groupBy("category", "product_name", "order_id").agg(
-        F.sum("revenue_inr").alias("revenue_inr"), F.sum("gross_profit_inr").alias("gross_profit_inr")
-    )
-    rolled = per_order.rollup("category", "product_name").agg(
-        F.grouping_id().alias("_gid"), F.countDistinct("order_id").alias("orders"), *M.money_aggs()
-    )
+    in_order = Window.partitionBy("order_id").orderBy(*levels)
+    lines = fact.select(*levels, "order_id", *M.money_aggs_names()).withColumn("_before", F.lag(F.struct(*levels)).over(in_order))
+    new, firsts = F.col("_before").isNull(), []
+    for level in (None, *levels):
+        new = new if level is None else new | ~F.col(level).eqNullSafe(F.col("_before")[level])
+        firsts.append(F.count_if(new & F.col("order_id").isNotNull()).alias(f"_orders{len(firsts)}"))
+    groups = lines.groupBy(*levels).agg(*firsts, *M.money_aggs())
+    # A rollup numbers its levels 0, 1, 3, 7... from the lowest to the total.
+    orders = [F.when(F.grouping_id() == 2 ** (len(levels) - k) - 1, F.sum(f"_orders{k}")) for k in range(len(firsts))]
+    return groups.rollup(*levels).agg(F.grouping_id().alias("_gid"), F.coalesce(*orders).alias("orders"), *M.money_aggs())
+
+
+def category_product_matrix(fact: DataFrame) -> DataFrame:
+    """Per product name, per category and in total; every level counts the distinct orders it covers."""
+    rolled = rollup_orders(fact, "category", "product_name")
     level = F.when(F.col("_gid") == 0, "product").when(F.col("_gid") == 1, "category").otherwise("total")
     return rolled.select(
         level.alias("level"), "category", "product_name", "orders", *M.money_aggs_names(), M.margin_pct()
@@ -256,17 +265,8 @@ def category_product_matrix(fact: DataFrame) -> DataFrame:
 
 
 def geo_drilldown(fact: DataFrame) -> DataFrame:
-    """Orders and money columns at total, country, region and city level.
-
-    Lines are summed per (place, order) before the rollup; each level still
-    counts distinct orders over the rows it covers.
-    """
-    per_order = fact.groupBy("country", "region", "city", "order_id").agg(
-        F.sum("revenue_inr").alias("revenue_inr"), F.sum("gross_profit_inr").alias("gross_profit_inr")
-    )
-    rolled = per_order.rollup("country", "region", "city").agg(
-        F.grouping_id().alias("_gid"), F.countDistinct("order_id").alias("orders"), *M.money_aggs()
-    )
+    """Orders and money columns at total, country, region and city level; each counts the distinct orders it covers."""
+    rolled = rollup_orders(fact, "country", "region", "city")
     level = (
         F.when(F.col("_gid") == 0, "city")
         .when(F.col("_gid") == 1, "region")

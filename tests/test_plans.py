@@ -102,6 +102,21 @@ def test_negative_revenue_counts_by_its_margin(spark):
     assert [r["action"] for r in product_actions(fact).collect()] == ["bundle", "promote"]
 
 
+def test_tasks_stay_small_in_a_session_with_few_partitions(spark):
+    """More lines must make more tasks, not larger ones."""
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k"}
+    t = load_retail(spark, table_dir("sf0.01"))
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        tasks = customer_lines(t.orders, t.customers).select(F.spark_partition_id().alias("task")).distinct().count()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value) if value is not None else spark.conf.unset(key)
+    assert tasks > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_rollup_counts_orders_once_at_each_level(spark):
     """One order with two products of a category and one of another; NULL is a group of its own."""
     rows = [("O1", "a", "x"), ("O1", "a", "y"), ("O1", "b", "z"), ("O1", "a", "x"), ("O2", None, None), ("O2", "a", None)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tillroll.plans.publish import csv_roundtrip, publish_marts, read_orders_by_
 from tillroll.plans.quality import MartMismatchError
 from tillroll.sources.schemas import CUSTOMERS
 from tillroll.sources.tables import load_retail
+from tillroll.storage import materialize, short_lived_shuffles
 
 # Made-up customers with awkward text: commas, quotes, spaces, decomposed accents, NULLs.
 AWKWARD = [
@@ -127,3 +129,20 @@ def test_base_tables_come_back_equal(spark, scratch_dir):
         table = getattr(t, name)
         back = csv_roundtrip(table, os.path.join(scratch_dir, name))
         assert back.exceptAll(table).isEmpty() and table.exceptAll(back).isEmpty()
+
+
+def test_shuffle_files_go_when_a_query_ends(spark):
+    """A job of many queries must not keep the shuffled data of all of them."""
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        names = [files.getAllFiles().apply(k).getName() for k in range(files.getAllFiles().size())]
+        return {n for n in names if n.startswith("shuffle_") and n.endswith(".data")}
+
+    before = shuffled()
+    with short_lived_shuffles(spark):
+        materialize(spark.range(1000).repartition(3, "id"), "shuffled")
+    deadline = time.time() + 20
+    while shuffled() - before and time.time() < deadline:
+        time.sleep(0.2)
+    assert not shuffled() - before

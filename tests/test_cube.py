@@ -49,3 +49,26 @@ def test_thin_samples_estimate_all_buyers(spark):
     assert spark.read.parquet(f"{path}/totals").where("share < 1").count() > 0
     row, exact = cube.read_cube(spark, path).first(), profitability.executive_kpis(one).first()
     assert abs(row["approx_buyers"] - exact["buyers"]) <= 0.3 * exact["buyers"]
+
+
+def test_buyers_are_shuffled_before_they_are_copied_per_field(spark):
+    t = load_retail(spark, table_dir("sf0.001"))
+    path = fresh_folder(spark, "cube")
+    cube.write_cube(order_economics(t.orders, t.customers, t.products), path)
+    plan = cube.read_cube(spark, path, by=cube.FIELDS)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(buyer#" in plan
+
+
+def test_store_keeps_each_buyer_once_per_combination(spark):
+    """Buyer C1 has two orders in one combination and one in another; the order O1 has two lines."""
+    rows = [("C1", "O1", "a"), ("C1", "O1", "a"), ("C1", "O2", "a"), ("C1", "O3", None), ("C2", "O4", "a")]
+    fact = spark.createDataFrame(rows, "customer_id string, order_id string, category string").select(
+        "*", *[F.lit("one").alias(c) for c in ("country", "region", "segment", "acquisition_channel")],
+        F.lit("2025-01-01").cast("date").alias("order_date"), F.lit(False).alias("is_late"),
+        *[F.lit(1).cast("decimal(24,2)").alias(c) for c in ("revenue_inr", "gross_profit_inr")],
+    )
+    path = fresh_folder(spark, "cube")
+    cube.write_cube(fact, path)
+    buyers = spark.read.parquet(f"{path}/buyers").select("category", "buyer", "first", "last")
+    expected = fact.groupBy("category", F.xxhash64("customer_id")).agg(F.min(F.xxhash64("order_id")), F.max(F.xxhash64("order_id")))
+    assert sorted(map(str, buyers.collect())) == sorted(map(str, expected.toDF(*buyers.columns).collect()))

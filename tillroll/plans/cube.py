@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import metrics as M
@@ -36,16 +36,24 @@ def write_cube(fact: DataFrame, path: str, sampled: int = SAMPLED_BUYERS) -> Non
     orders = fact.withColumn("month", M.month_label()).groupBy(*FIELDS, "customer_id", "order_id").agg(
         *M.money_aggs(), F.count(F.lit(1)).alias("lines"), F.count_if("is_late").alias("late")
     )
+    # The lines of a buyer are together after the star join. Their first order here carries the buyer's row, so that
+    # buyers need no shuffle of their own.
+    of_buyer = Window.partitionBy(*FIELDS, "customer_id").orderBy("_order")
+    whole = of_buyer.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = orders.withColumn("_order", F.xxhash64("order_id")).select(
+        "*", F.row_number().over(of_buyer).alias("_nth"), F.max("_order").over(whole).alias("_last")
+    )
+    buyer = F.struct(F.xxhash64("customer_id").alias("buyer"), F.col("_order").alias("first"), F.col("_last").alias("last"))
+    orders = marked.withColumn("_buyer", F.when(F.col("_nth") == 1, buyer)).drop("customer_id", "_order", "_nth", "_last")
     orders = materialize(orders, "cube_orders")
-    order = F.xxhash64("order_id")
-    buyers = orders.groupBy(*FIELDS, F.xxhash64("customer_id").alias("buyer")).agg(F.min(order).alias("first"), F.max(order).alias("last"))
-    buyers = materialize(buyers, "cube_buyers")
+    buyers = orders.where(F.col("_buyer").isNotNull()).select(*FIELDS, "_buyer.*")
     shares = buyers.groupBy(*FIELDS).agg(F.least(F.lit(1.0), F.lit(float(sampled)) / F.count(F.lit(1))).alias("share"))
     totals = orders.groupBy(*FIELDS).agg(
         *M.money_aggs(), F.sum("lines").alias("lines"), F.sum("late").alias("late"), F.hll_sketch_agg("order_id", _SKETCH).alias("orders")
     )
     null_safe_join(totals, shares, FIELDS).write.parquet(f"{path}/totals")
-    null_safe_join(buyers, shares, FIELDS).where(_place("buyer") < F.col("share")).drop("share").write.parquet(f"{path}/buyers")
+    # One row per combination of filter values, however many buyers there are.
+    null_safe_join(buyers, F.broadcast(shares), FIELDS).where(_place("buyer") < F.col("share")).drop("share").write.parquet(f"{path}/buyers")
 
 
 def read_cube(spark: SparkSession, path: str, by: Iterable[str] = (), **filters: Iterable[str]) -> DataFrame:
@@ -61,6 +69,8 @@ def read_cube(spark: SparkSession, path: str, by: Iterable[str] = (), **filters:
 
     def tagged(name: str) -> DataFrame:
         table = spark.read.parquet(f"{path}/{name}")
+        if name == "buyers":
+            table = table.repartition("buyer")  # before each row is copied per field
         for field, values in filters.items():
             if values:
                 table = table.where(F.col(field).isin(list(values)))
@@ -72,7 +82,7 @@ def read_cube(spark: SparkSession, path: str, by: Iterable[str] = (), **filters:
         F.hll_sketch_estimate(F.hll_union_agg("orders")).cast("double").alias("approx_orders"), F.min("share").alias("share"),
     )
     # The smallest share is the part of all hashes for which every combination still holds its buyers.
-    sample = null_safe_join(tagged("buyers"), sums.select("field", "value", "share"), ["field", "value"]).where(_place("buyer") < F.col("share"))
+    sample = null_safe_join(tagged("buyers"), F.broadcast(sums.select("field", "value", "share")), ["field", "value"]).where(_place("buyer") < F.col("share"))
     per_buyer = sample.groupBy("field", "value", "buyer").agg((F.min("first") != F.max("last")).alias("repeat"))
     counts = per_buyer.groupBy("field", "value").agg(F.count(F.lit(1)).alias("found"), F.count_if("repeat").alias("repeats"))
     return null_safe_join(sums, counts, ["field", "value"], "left").select(

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tests.conftest import table_dir
 from tillroll import jobs
 from tillroll.operators.enrich import customer_lines, order_economics
-from tillroll.plans import profitability
+from tillroll.plans import profitability, publish
 from tillroll.plans.profitability import product_actions
 from tillroll.sources.tables import load_retail
+from tillroll.storage import fresh_folder, materialize
 
 
 def _plan(df) -> str:
@@ -129,3 +130,10 @@ def test_rollup_counts_orders_once_at_each_level(spark):
     }
     expands = [line for line in _plan(matrix).split("\n") if "Expand [" in line]
     assert expands and not any("order_id" in line for line in expands), "sums are rolled up, not orders"
+
+
+def test_marts_are_built_from_the_columns_they_use(spark, monkeypatch):
+    stored = {}
+    monkeypatch.setattr(publish, "materialize", lambda df, name: stored.setdefault(name, df.columns) and materialize(df, name))
+    publish.publish_marts(load_retail(spark, table_dir("sf0.001")), fresh_folder(spark, "marts"))
+    assert set(stored["marts_fact"]) == {"order_date", "customer_id", "country", "segment", "revenue_inr", "gross_profit_inr", "is_late"}

@@ -12,6 +12,7 @@ from tillroll import jobs
 from tillroll.operators.enrich import customer_lines, order_economics
 from tillroll.plans import profitability, publish
 from tillroll.plans.profitability import product_actions
+from tillroll.plans.quality import clean_orders
 from tillroll.sources.tables import load_retail
 from tillroll.storage import fresh_folder, materialize
 
@@ -132,6 +133,12 @@ def test_rollup_counts_orders_once_at_each_level(spark):
     assert expands and not any("order_id" in line for line in expands), "sums are rolled up, not orders"
 
 
+def test_cleaning_shuffles_order_lines_once(spark):
+    """One shuffle of the lines and one of the customers serve both the removal of repeats and the join."""
+    t = load_retail(spark, table_dir("sf0.001"))
+    assert _plan(clean_orders(t.orders, t.customers, t.products)).count("Exchange hashpartitioning") == 2
+
+
 def test_marts_are_built_from_the_columns_they_use(spark, monkeypatch):
     stored = {}
     monkeypatch.setattr(publish, "materialize", lambda df, name: stored.setdefault(name, df.columns) and materialize(df, name))

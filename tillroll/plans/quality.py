@@ -39,8 +39,9 @@ def clean_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -
     negative price or delivery cost, promised or actual delivery before the
     order date), ``unknown_customer`` and ``unknown_product``; NULL accepts.
     """
-    lines = deduplicate_orders(orders).withColumn("payment_method", F.trim("payment_method"))
-    known_c = unique_customers(customers).select("customer_id", F.lit(True).alias("_c"))
+    # Repeats share their buyer, so one shuffle serves both their removal and the join with customers.
+    lines = deduplicate_orders(orders.repartition("customer_id")).withColumn("payment_method", F.trim("payment_method"))
+    known_c = unique_customers(customers, "customer_id").select("customer_id", F.lit(True).alias("_c"))
     known_p = products.select("product_id", F.lit(True).alias("_p"))
     probed = lines.join(known_c, "customer_id", "left").join(known_p, "product_id", "left")
     out_of_range = (

@@ -15,6 +15,7 @@ from tillroll.plans.profitability import product_actions
 from tillroll.plans.quality import clean_orders
 from tillroll.sources.tables import load_retail
 from tillroll.storage import fresh_folder, materialize
+from tillroll.streaming.order_streams import _known_lines
 
 
 def _plan(df) -> str:
@@ -144,3 +145,10 @@ def test_marts_are_built_from_the_columns_they_use(spark, monkeypatch):
     monkeypatch.setattr(publish, "materialize", lambda df, name: stored.setdefault(name, df.columns) and materialize(df, name))
     publish.publish_marts(load_retail(spark, table_dir("sf0.001")), fresh_folder(spark, "marts"))
     assert set(stored["marts_fact"]) == {"order_date", "customer_id", "country", "segment", "revenue_inr", "gross_profit_inr", "is_late"}
+
+
+def test_streams_read_only_the_country_of_customers(spark):
+    t = load_retail(spark, table_dir("sf0.001"))
+    plan = _plan(_known_lines(t.orders, t.customers, t.products))
+    scan = [line for line in plan.split("\n") if "retail_customers" in line][0]
+    assert "country" in scan and "segment" not in scan

@@ -74,7 +74,7 @@ MONTHLY_STATE = StructType(
 
 def _known_lines(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Stream-static star join: drop lines of unknown customers or products, add line metrics."""
-    cust = unique_customers(customers).select("customer_id", "country")
+    cust = unique_customers(customers, "customer_id", "country")
     prod = products.select("product_id", "unit_cost_inr", "list_price_inr")
     return with_line_metrics(lines.join(prod, "product_id").join(cust, "customer_id"))
 
@@ -195,7 +195,7 @@ def start_daily_sla_monitor(
     compact_every: int | None = 50,
 ) -> StreamingQuery:
     """Count due, late and undelivered lines per promised day and customer country as lines land."""
-    cust = unique_customers(customers).select("customer_id", "country")
+    cust = unique_customers(customers, "customer_id", "country")
     lines = order_stream(spark, landing, files_per_batch).join(cust, "customer_id")
     counts = lines.groupBy("promised_delivery_date", "country").agg(
         F.count(F.lit(1)).alias("due_lines"),
